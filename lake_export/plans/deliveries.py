@@ -97,7 +97,12 @@ def notification_url_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_token_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsed_tokens(_t(spark, data_dir, "token_responses"))
+    """Typed tokens with validity and reason; the quarantine is the invalid rows with their raw body."""
+    return parse_token_responses_result(parsed_tokens(_t(spark, data_dir, "token_responses")))
+
+
+def parse_token_responses_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_token_responses(spark, data_dir)
 
 
 def parsed_tokens(responses: DataFrame) -> DataFrame:

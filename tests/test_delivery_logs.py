@@ -35,7 +35,4 @@ CASES = [
 @pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
 def test_matches_reference_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
-    df = job(spark, data_dir)
-    if job is Q.parse_token_responses:
-        df = Q.parse_token_responses_result(df)
-    assert_same(df, duck(data_dir), sql)
+    assert_same(job(spark, data_dir), duck(data_dir), sql)
