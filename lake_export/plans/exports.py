@@ -41,3 +41,95 @@ SELECT o_orderpriority, CAST(count(*) AS BIGINT) AS n_rows,
        CAST(sum(CAST(round(o_totalprice * 100) AS BIGINT)) AS BIGINT) AS total_cents
 FROM orders GROUP BY 1
 """
+
+
+def _listing_and_blobs(spark: SparkSession, data_dir: str):
+    from lake_export.operators import listing as L
+    files = L.list_files(read_table(spark, data_dir, "fs_entries"))
+    blobs = read_table(spark, data_dir, "file_blobs").select("path", "content")
+    return files, blobs
+
+
+def archive_partitions(spark: SparkSession, data_dir: str, stamp: str = DEFAULT_STAMP,
+                       work_dir: str | None = None) -> DataFrame:
+    """One tar per top-level directory of every listed root, bytes taken from the
+    file-contents table; report every stored member read back from the tars.
+
+    The listed roots belong to other systems, so the archives are written
+    under the work folder, one subfolder per root, keeping the
+    ``<partition>/<stamp>.tar`` layout that ``archive`` reports.
+    """
+    from lake_export.operators import listing as L
+    work = work_dir or new_work_dir(spark, "archive-partitions")
+    files, blobs = _listing_and_blobs(spark, data_dir)
+    parts = L.list_partitions(files)
+    members = L.archive_members(files, parts, which="all")
+    targets = A.archive_targets(parts, stamp, "inside", base=f"{work}/trees")
+    archives = A.write_archives(spark, targets, members, stamp, f"{work}/archives", content=blobs)
+    return _members_read_back(archives, targets, with_archive=True)
+
+
+def _members_read_back(archives: DataFrame, targets: DataFrame, with_archive: bool) -> DataFrame:
+    stored = A.read_archive_members(archives)
+    where = targets.select("archive_path", "root", "partition", "archive")
+    out = stored.join(where, "archive_path")
+    cols = ["root", "partition"] + (["archive"] if with_archive else []) + ["member", "length", "sha256"]
+    return out.select(*cols)
+
+
+def archive_existing_directory(spark: SparkSession, data_dir: str, stamp: str = DEFAULT_STAMP,
+                               work_dir: str | None = None) -> DataFrame:
+    """Archive the newest subdirectory of every root as ``<root>/<stamp>.tar`` beside it.
+
+    Roots without a top-level directory get no tar and an error row in the
+    run's ``errors`` table, as do roots with a member whose bytes are missing.
+    """
+    from lake_export.operators import listing as L
+    work = work_dir or new_work_dir(spark, "archive-existing-directory")
+    files, blobs = _listing_and_blobs(spark, data_dir)
+    parts = L.list_partitions(files)
+    latest = L.latest_partition(parts)
+    members = L.archive_members(files, parts, which="latest")
+    targets = A.archive_targets(latest.select("root", "partition"), stamp, "sibling", one_per_root=True,
+                                base=f"{work}/trees")
+    archives = A.write_archives(spark, targets, members, stamp, f"{work}/archives", content=blobs)
+    no_dir = (files.select("root").distinct().join(latest.select("root"), "root", "left_anti")
+              .select("root", F.lit(None).cast("string").alias("partition"),
+                      F.lit("no top-level directory").alias("error")))
+    failed = archives.where(~F.col("ok")).select("root", "partition", "error")
+    no_dir.unionByName(failed).write.parquet(f"{work}/errors")
+    return _members_read_back(archives, targets, with_archive=False)
+
+
+ARCHIVE_PARTITIONS_SQL_TEMPLATE = """
+WITH {members_cte},
+blob AS (SELECT DISTINCT ON (path) path, content FROM file_blobs),
+joined AS (SELECT m.root, m.partition, m.member, b.content FROM {members} m LEFT JOIN blob b ON m.path = b.path),
+broken AS (SELECT DISTINCT root, partition FROM joined WHERE content IS NULL)
+SELECT j.root, j.partition, {archive_col}j.member, CAST(octet_length(j.content) AS BIGINT) AS length,
+       sha256(j.content) AS sha256
+FROM joined j WHERE NOT EXISTS (SELECT 1 FROM broken b WHERE b.root = j.root AND b.partition = j.partition)
+"""
+
+
+def _archive_sql(members_cte: str, members: str, archive_col: str) -> str:
+    return ARCHIVE_PARTITIONS_SQL_TEMPLATE.format(members_cte=members_cte, members=members, archive_col=archive_col)
+
+
+def _archive_partitions_sql() -> str:
+    from lake_export.plans.files import MEMBERS_ALL_CTE
+    return _archive_sql(MEMBERS_ALL_CTE, "members_all", f"j.partition || '/{DEFAULT_STAMP}.tar' AS archive, ")
+
+
+def _archive_existing_directory_sql() -> str:
+    from lake_export.plans.files import LATEST_CTE
+    cte = LATEST_CTE + """,
+members_latest AS (
+  SELECT f.root, f.top_entry AS partition, substr(f.rel_path, length(f.top_entry) + 2) AS member, f.path
+  FROM lf f JOIN latest l ON f.root = l.root AND f.top_entry = l.partition
+  WHERE f.depth > 1 AND NOT f.is_dir AND NOT ends_with(f.name, '.tar'))"""
+    return _archive_sql(cte, "members_latest", "")
+
+
+ARCHIVE_PARTITIONS_SQL = _archive_partitions_sql()
+ARCHIVE_EXISTING_DIRECTORY_SQL = _archive_existing_directory_sql()
