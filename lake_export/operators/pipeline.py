@@ -44,3 +44,29 @@ def stage_and_archive(spark: SparkSession, df: DataFrame, staging: str, results:
     archives = archives.withColumn(
         "archive", F.substring(F.col("archive_path"), F.length(F.lit(root)) + 2, 2**31 - 1))
     return archives, quarantined
+
+
+def deliver_archives(spark: SparkSession, archives: DataFrame, bucket: str, store, transport, work: str,
+                     now=None, expires_in: int = 3600, on_error: str = "raise",
+                     strip_prefix: str = "file:/") -> DataFrame:
+    """Key, sign and upload archives (rows with ``archive_path`` and ``ok``).
+
+    Keys are the flattened archive paths; if two archives would share a key
+    the job fails before any upload. Returns the archives joined with their
+    URLs and upload receipts.
+    """
+    from lake_export.functions import paths as P
+    from lake_export.operators import delivery as D
+    keyed = (archives.where(F.col("ok"))
+             .withColumn("object_key", P.object_key(F.col("archive_path"), strip_prefix))
+             .withColumn("bucket", F.lit(bucket)))
+    clashes = keyed.groupBy("object_key").agg(F.countDistinct("archive_path").alias("n")).where(F.col("n") > 1)
+    if clashes.limit(1).count():
+        raise D.DeliveryError("two archives map to one object key; nothing was uploaded")
+    signed = D.presign_objects(keyed, store, expires_in, now).cache()
+    receipts = D.upload_presigned(spark, signed, transport, f"{work}/upload_receipts", f"{work}/spool",
+                                  on_error=on_error)
+    out = signed.join(receipts.select("archive_path", "ok", "http_status", "mode", "attempts", "error",
+                                      F.col("bytes").alias("bytes")).withColumnRenamed("ok", "uploaded"),
+                      "archive_path", "left")
+    return out
