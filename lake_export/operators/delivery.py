@@ -128,6 +128,14 @@ UPLOAD_RECEIPT_SCHEMA = T.StructType([
 ])
 
 
+def _receipt_arrow_schema():
+    import pyarrow as pa
+    return pa.schema([
+        ("archive_path", pa.string()), ("bucket", pa.string()), ("object_key", pa.string()),
+        ("ok", pa.bool_()), ("http_status", pa.int32()), ("mode", pa.string()),
+        ("attempts", pa.int32()), ("error", pa.string()), ("bytes", pa.int64())])
+
+
 def _send_file(transport, url, path, content_type):
     """PUT one file with its length; returns (status, error)."""
     from lake_export.sources.filesystem import resolve
@@ -199,10 +207,7 @@ def _upload_rows(transport, content_type, spool_dir):
                 ok = error is None and status is not None and 200 <= status <= 299
                 for k, v in zip(out, [ap, bucket, key, ok, status, mode, attempts, None if ok else error, size]):
                     out[k].append(v)
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                ("archive_path", pa.string()), ("bucket", pa.string()), ("object_key", pa.string()),
-                ("ok", pa.bool_()), ("http_status", pa.int32()), ("mode", pa.string()),
-                ("attempts", pa.int32()), ("error", pa.string()), ("bytes", pa.int64())]))
+            yield pa.RecordBatch.from_pydict(out, schema=_receipt_arrow_schema())
     return run
 
 
@@ -282,7 +287,7 @@ def upload_to_bucket(spark: SparkSession, objects: DataFrame, store: sigv4.Store
                 ok = error is None
                 for k, v in zip(out, [ap, bucket, key, ok, status, "put", 1, error, size]):
                     out[k].append(v)
-            yield pa.RecordBatch.from_pydict(out)
+            yield pa.RecordBatch.from_pydict(out, schema=_receipt_arrow_schema())
 
     signed.mapInArrow(run, UPLOAD_RECEIPT_SCHEMA).write.mode("errorifexists").parquet(results_path)
     return spark.read.parquet(results_path)

@@ -340,7 +340,7 @@ p AS (SELECT *, regexp_extract(url, '[?&]X-Amz-Date=([^&#]*)', 1) AS d,
 t AS (SELECT *, CASE WHEN regexp_full_match(d, '[0-9]{{8}}T[0-9]{{6}}Z') AND regexp_full_match(e, '[0-9]+')
                      THEN try_strptime(d, '%Y%m%dT%H%M%SZ') END AS signed_naive FROM p),
 v AS (SELECT *, CASE WHEN signed_naive IS NOT NULL THEN timezone('UTC', signed_naive) END AS signed_at FROM t),
-w AS (SELECT *, signed_at + to_seconds(CAST(e AS BIGINT)) AS expires_at FROM v)
+w AS (SELECT *, signed_at + to_seconds(TRY_CAST(e AS BIGINT)) AS expires_at FROM v)
 SELECT notice_id, archive_id, signed_at, CASE WHEN signed_at IS NULL THEN NULL ELSE expires_at END AS expires_at,
        sent_at,
        CASE WHEN url IS NULL OR url = '' OR signed_at IS NULL THEN 'unparsable'
