@@ -146,6 +146,12 @@ def object_key_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.object_key_clashes(_t(spark, data_dir, "archive_log"))
 
 
+def restore_paths_from_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directory paths for every stored object, restored from its flat key."""
+    inv = _t(spark, data_dir, "bucket_inventory").dropDuplicates(["bucket", "object_key"])
+    return K.restore_paths(inv.select("bucket", "object_key", "size"))
+
+
 def archive_size_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.archive_size_outliers(_t(spark, data_dir, "archive_log"))
 
