@@ -23,7 +23,7 @@ SLOTS = 1 << 16
 SWITCH = 12.0
 SAMPLE = 2000
 GROUP_CHARS = 1 << 21
-LABELS = "doc_id long, lang_pred string, score double, spans array<struct<lang:string,start:int,end:int>>"
+LABELS = "lang_pred string, score double, spans array<struct<lang:string,start:int,end:int>>"
 
 #: First code points of blocks and the script of their letters.
 SCRIPTS = [
@@ -137,28 +137,23 @@ def best_labels(scores: np.ndarray, first: np.ndarray, switch: float = SWITCH) -
     order = np.argsort(-sizes, kind="stable")
     begin, sizes = first[:-1][order], sizes[order]
     alive = np.searchsorted(-sizes, -np.arange(int(sizes[0]) if len(sizes) else 0), "left")  # texts with more than t words
-    came: list[np.ndarray] = []
-    best = np.zeros((len(order), scores.shape[1]), np.float32)
+    came: list[np.ndarray] = []  # for each step: the language before, by text and language
+    last: list[np.ndarray] = []  # for each step: the best final language of the texts that end there
+    best = np.zeros((alive[0] if len(alive) else 0, scores.shape[1]), np.float32)
     for t, n in enumerate(alive):
-        best = best[:n]
         top = best.argmax(axis=1)
         moved = best[np.arange(n), top][:, None] - switch
         came.append(np.where(moved > best, top[:, None], np.arange(scores.shape[1])).astype(np.int16))
-        if n:
-            ended = np.maximum(best, moved) + scores[begin[:n] + t]
-            if t + 1 < len(alive) and alive[t + 1] < n or t + 1 == len(alive):
-                stay = alive[t + 1] if t + 1 < len(alive) else 0
-                came[-1] = (came[-1], ended[stay:].argmax(axis=1))
-            best = ended
+        best = np.maximum(best, moved) + scores[begin[:n] + t]
+        going_on = alive[t + 1] if t + 1 < len(alive) else 0
+        last.append(best[going_on:].argmax(axis=1))
+        best = best[:going_on]
     labels = np.zeros(len(scores), np.int16)
     now = np.zeros(0, np.int64)
     for t in range(len(alive) - 1, -1, -1):
-        back = came[t]
-        if isinstance(back, tuple):
-            back, last = back
-            now = np.concatenate([now, last])
+        now = np.concatenate([now, last[t]])
         labels[begin[:alive[t]] + t] = now
-        now = back[np.arange(len(now)), now].astype(np.int64)
+        now = came[t][np.arange(len(now)), now].astype(np.int64)
     return labels
 
 
@@ -185,13 +180,13 @@ def label_texts(model: LanguageModel, texts: list[str]) -> tuple[list[str], list
     return langs, (share.max(axis=1) / np.maximum(total, 1)).tolist(), spans
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """For each row of `docs` (doc_id, text): doc_id, lang_pred, score (its share of the letters)
-    and spans (lang, start, end in code points) of the whole text. Null texts and texts without
-    a letter get `und`, score 0 and no spans."""
+def _labelled(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of `docs` as the column `row`, with lang_pred, score and spans."""
     spark = docs.sparkSession
     ensure_shipped(spark)
     shared = spark.sparkContext.broadcast(model)  # SLOTS x languages numbers
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = rows.withColumn("n", F.length("text").cast("long"))
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -202,10 +197,24 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 to = max(row + 1, int(np.searchsorted(sizes, (sizes[row - 1] if row else 0) + GROUP_CHARS, "right")))
                 part = batch.slice(row, to - row)
                 langs, scores, spans = label_texts(shared.value, part.column(1).to_pylist())
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(langs), pa.array(scores), pa.array(spans, kind)], ["doc_id", "lang_pred", "score", "spans"])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(langs), pa.array(scores), pa.array(spans, kind)], ["row", "lang_pred", "score", "spans"])
                 row = to
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "coalesce(text, '') text", "cast(length(coalesce(text, '')) as long) n").mapInArrow(label, LABELS)
+    return rows.mapInArrow(label, f"row {rows.schema['row'].dataType.simpleString()}, {LABELS}")
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """For each row of `docs` (doc_id, text): doc_id, lang_pred, score (its share of the letters)
+    and spans (lang, start, end in code points) of the whole text. Null texts and texts without
+    a letter get `und`, score 0 and no spans."""
+    found = _labelled(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), model)
+    return found.select("row.doc_id", "lang_pred", "score", "spans")
+
+
+def keep_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of `docs` (text, lang) that have a language, with it as their lang."""
+    found = _labelled(docs, model).where(F.col("lang_pred") != UNKNOWN)
+    return found.select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
