@@ -19,11 +19,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lake_export.llm.textarrays import BASE, Words, mix, powers, split_words, text_slices
-from lake_export.session import ensure_shipped
+from lake_export.session import checkpoint_dir, ensure_shipped
 from lake_export.sources.tables import read_table
 
 WINDOW = 35
@@ -98,6 +98,7 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         raise ValueError(f"a window has {2 * BEYOND} words at least")
     spark = docs.sparkSession
     ensure_shipped(spark)
+    checkpoint_dir(spark)
     # Equal rows have the same repeats, so a hash of the row can stand for it.
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "coalesce(text, '') text").withColumn("row", F.xxhash64("doc_id", "text"))
 
@@ -110,10 +111,11 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                      pa.array(around.view(np.int64)), pa.array(whole.view(np.int64))], ["row", "start", "n", "around", "whole"])
 
     found = texts.select("text", "row").mapInArrow(find, "row long, start int, n int, around long, whole long")
+    alike = Window.partitionBy("around")
     kinds = found.groupBy("around", "whole").agg(F.count("*").alias("times"))
-    more = kinds.groupBy("around").agg(F.count("*").alias("kinds"), F.sum("times").alias("all")).where("all > 1").select("around", "kinds")
-    kinds = kinds.join(more, "around").select("around", "whole", (F.col("times") > 1).alias("repeats"), (F.col("kinds") > 1).alias("mixed"))
-    open_ = found.join(kinds, ["around", "whole"]).groupBy("row").agg(F.collect_list(F.struct("start", "n", "repeats", "mixed")).alias("spans"))
+    kinds = kinds.withColumn("kinds", F.count("*").over(alike)).withColumn("all", F.sum("times").over(alike)).where("all > 1")
+    kinds = kinds.select("around", "whole", (F.col("times") > 1).alias("repeats"), (F.col("kinds") > 1).alias("mixed"))
+    open_ = found.join(kinds, ["around", "whole"]).groupBy("row").agg(F.collect_list(F.struct("start", "n", "repeats", "mixed")).alias("spans")).checkpoint()
 
     def single(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,7 +136,8 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     ["name", "row", "start", "known"])
 
     mixed = open_.where(F.exists("spans", lambda s: s["mixed"]))
-    windows = texts.join(mixed, "row").select("text", "row", "spans").mapInArrow(single, "name long, row long, start int, known boolean")
+    # With the columns of the last join, so that the texts are shuffled once for both.
+    windows = texts.join(mixed, "row").select("text", "row", "spans", "doc_id").mapInArrow(single, "name long, row long, start int, known boolean")
     twice = windows.groupBy("name").agg(F.count("*").alias("times")).where("times > 1").select("name")
     ends = windows.where("not known").join(twice, "name").groupBy("row").agg(F.collect_list(F.struct("start", F.lit(1).alias("n"))).alias("ends"))
     whole = open_.select("row", F.transform(F.filter("spans", lambda s: s["repeats"]), lambda s: F.struct(s["start"].alias("start"), s["n"].alias("n"))).alias("wholes"))
