@@ -22,7 +22,7 @@ UNKNOWN = "und"
 SLOTS = 1 << 16
 SWITCH = 12.0
 SAMPLE = 2000
-GROUP_CHARS = 1 << 21
+GROUP_CHARS = 1 << 20
 LABELS = "lang_pred string, score double, spans array<struct<lang:string,start:int,end:int>>"
 
 #: First code points of blocks and the script of their letters.

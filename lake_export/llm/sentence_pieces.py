@@ -30,7 +30,8 @@ from lake_export.session import ensure_shipped
 from lake_export.sources.tables import read_table
 
 SPACE = "▁"
-REMEMBERED = 1 << 19
+#: Words, and four times as many pairs of pieces, whose outcome a worker remembers.
+REMEMBERED = 1 << 16
 ENCODED = "doc_id long, n_pieces long, piece_ids array<int>, round_trip boolean"
 
 
@@ -60,6 +61,7 @@ class PieceCoder:
         apart = not any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.score)
         self.words = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if apart else r"(?s).+")
         self.known: dict[str, tuple[int, ...]] = {}
+        self.pairs = 0
 
     def merged(self, text: str) -> list[str]:
         """Join neighbours, best piece first and leftmost among equals, until none can be joined."""
@@ -83,6 +85,11 @@ class PieceCoder:
             before = last[end + 1 - size]
             stays = after.get(before)
             if stays is None:
+                self.pairs += 1
+                if self.pairs > 4 * REMEMBERED:
+                    self.pairs = 0
+                    for _, _, pairs in self.automaton.values():
+                        pairs.clear()
                 stays = after[before] = self.merged(before + piece) == ([before, piece] if before else [piece])
             if stays:
                 last.append(piece)

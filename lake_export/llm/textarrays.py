@@ -26,7 +26,7 @@ def powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64."""
     known = _powers.get(base)
     if known is None or len(known) < n:
-        factors = np.full(max(n, 1 << 21), base & MASK, np.uint64)
+        factors = np.full(1 << max(16, n.bit_length()), base & MASK, np.uint64)
         factors[0] = 1
         known = _powers[base] = np.cumprod(factors, dtype=np.uint64)
     return known[:n]
