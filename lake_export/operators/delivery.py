@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from lake_export.functions import sigv4
 from lake_export.functions.tokens import check_token_body
+from lake_export.session import ensure_shipped
 
 
 class DeliveryError(RuntimeError):
@@ -88,6 +89,7 @@ def presign_objects(objects: DataFrame, store: sigv4.Store, expires_in: int = 36
     The signing time is fixed once for the job; both URLs share one expiry.
     Existence of buckets is not checked.
     """
+    ensure_shipped(objects.sparkSession)
     if not 1 <= expires_in <= sigv4.MAX_EXPIRES:
         raise ValueError("expires_in must lie between 1 second and 7 days")
     when = _utc(now)
@@ -222,7 +224,6 @@ def upload_presigned(spark: SparkSession, deliveries: DataFrame, transport, resu
     Receipts are written to ``results_path`` first; with
     ``on_error='raise'`` the job then raises if any row failed.
     """
-    from lake_export.session import ensure_shipped
     ensure_shipped(spark)
     if on_error not in ("raise", "record"):
         raise ValueError("on_error must be 'raise' or 'record'")
@@ -261,7 +262,6 @@ def upload_to_bucket(spark: SparkSession, objects: DataFrame, store: sigv4.Store
     any put; each object is then signed and PUT once inside the tasks. A
     missing file fails only its own row.
     """
-    from lake_export.session import ensure_shipped
     ensure_shipped(spark)
     buckets = [r[0] for r in objects.select("bucket").distinct().collect()]
     ensure_buckets(buckets, store, transport, now)
@@ -327,7 +327,6 @@ def notify_deliveries(spark: SparkSession, deliveries: DataFrame, consumer: Cons
     signature as query parameters; any answer is recorded, none raises.
     Speculative execution would send duplicates, so keep it off for this job.
     """
-    from lake_export.session import ensure_shipped
     ensure_shipped(spark)
     token = fetch_token(consumer, transport)
     query = urllib.parse.urlencode({"producer-id": consumer.producer_id, "signature": consumer.signature})

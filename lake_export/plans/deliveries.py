@@ -15,6 +15,7 @@ from lake_export.functions.times import is_2xx, utc_date
 from lake_export.operators import keys as K
 from lake_export.operators import logs as LG
 from lake_export.operators import notices as N
+from lake_export.session import ensure_shipped
 from lake_export.sources.tables import read_table
 
 DEFAULT_BUCKET = "export-archive"
@@ -109,6 +110,7 @@ def parsed_tokens(responses: DataFrame) -> DataFrame:
     """Typed tokens from raw answers; invalid ones carry the first failing reason."""
     p = responses.select("response_id", "client_id", "requested_at", "http_status", "body",
                          parse_token_body(F.col("body")).alias("t"))
+    ensure_shipped(responses.sparkSession)
     return p.select("response_id", "client_id", "requested_at", F.col("t.reason").isNull().alias("valid"),
                     F.col("t.access_token").alias("access_token"), F.col("t.token_type").alias("token_type"),
                     F.col("t.expires_in").alias("expires_in"), F.col("t.reason").alias("reason"),
