@@ -8,6 +8,7 @@ are ranked by their exact inner product.
 from __future__ import annotations
 
 import heapq
+import itertools
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -22,7 +23,7 @@ from lake_export.sources.tables import read_table
 TREES = 4
 SAMPLE = 8192
 LEAF = 256
-BLOCK = 4096
+BLOCK = 32768
 SEARCHED = 1.5
 
 
@@ -98,7 +99,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, search
     The trees are fitted on about `SAMPLE` vectors; every row is indexed. Equal vectors are
     searched once, with their k + 1 smallest ids, which is all that can be returned. A query
     looks at leaves that together hold `searched` times as many rows as the table (each tree has
-    every row once): less is faster, more finds more.
+    every row once): less is faster, more finds more. Leaves are compared in tasks of about
+    `BLOCK` rows and `BLOCK` queries.
     """
     spark = vectors.sparkSession
     ensure_shipped(spark)
@@ -119,6 +121,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, search
     for _ in range(TREES):
         forest.roots.append(forest.grow(sample, len(sample), draw))
     blocks = [max(1, round(share * count / BLOCK)) for share in forest.share]
+    queries = usable.where("asks").select(F.col("vec_id").alias("query_id"), "v").join(groups.select("v", F.col("id").alias("asked")), "v").select("query_id", "asked", "v")
+    distinct = queries.groupBy("asked").agg(F.first("v").alias("v")).checkpoint()
+    parts = distinct.count() // BLOCK + 1
     shared = spark.sparkContext.broadcast((forest, blocks))  # bounded by SAMPLE
 
     def place(ask: bool):
@@ -127,16 +132,16 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, search
             for batch in batches:
                 if not len(batch):
                     continue
-                v, ids = matrix(batch.column(1)), batch.column(0).to_numpy()
+                v, spots = matrix(batch.column(1)), [hash((x,)) for x in batch.column(0).to_pylist()]
                 if ask:
-                    found = [(i, leaf, block) for i, side in enumerate(forest.sides(v)) for leaf in forest.search(side, searched) for block in range(blocks[leaf])]
+                    found = ((i, leaf, block, spots[i] % parts) for i, side in enumerate(forest.sides(v)) for leaf in forest.search(side, searched) for block in range(blocks[leaf]))
                 else:
-                    found = [(i, leaf, int(ids[i]) % blocks[leaf]) for i, leaves in enumerate(forest.leaves(v).tolist()) for leaf in leaves]
-                for start in range(0, len(found), 4096):
-                    at, leaf, block = (np.array(x) for x in zip(*found[start:start + 4096], strict=True))
+                    found = ((i, leaf, spots[i] % blocks[leaf], part) for i, leaves in enumerate(forest.leaves(v).tolist()) for leaf in leaves for part in range(parts))
+                while some := list(itertools.islice(found, 4096)):
+                    at, leaf, block, part = np.array(some).T
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(leaf.astype(np.int32)), pa.array(block.astype(np.int32)), pa.array([ask] * len(at)), batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at))],
-                        ["leaf", "block", "asks", "id", "v"])
+                        [*(pa.array(x.astype(np.int32)) for x in (leaf, block, part)), pa.array([ask] * len(at)), batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at))],
+                        ["leaf", "block", "part", "asks", "id", "v"])
         return rows
 
     def rank(table: pa.Table) -> pa.Table:
@@ -153,11 +158,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, search
         columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
         return pa.table(dict(zip(("asked", "id", "score"), columns, strict=True)))
 
-    placed = "leaf int, block int, asks boolean, id long, v array<double>"
-    queries = usable.where("asks").select(F.col("vec_id").alias("query_id"), "v").join(groups.select("v", F.col("id").alias("asked")), "v").select("query_id", "asked", "v")
-    distinct = queries.groupBy("asked").agg(F.first("v").alias("v"))
+    placed = "leaf int, block int, part int, asks boolean, id long, v array<double>"
     meeting = groups.select("id", "v").mapInArrow(place(False), placed).unionByName(distinct.mapInArrow(place(True), placed))
-    pairs = meeting.groupBy("leaf", "block").applyInArrow(rank, "asked long, id long, score double").groupBy("asked", "id").agg(F.max("score").alias("score"))
+    pairs = meeting.groupBy("leaf", "block", "part").applyInArrow(rank, "asked long, id long, score double").groupBy("asked", "id").agg(F.max("score").alias("score"))
     nearest = Window.partitionBy("asked").orderBy(F.desc("score"), "id")
     pairs = pairs.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k + 1).drop("place")
     found = pairs.join(groups.select("id", "ids"), "id").select("asked", F.explode("ids").alias("vec_id"), "score")
