@@ -136,11 +136,12 @@ def _tar_writer(stamp_time: int, with_content: bool):
             sink = _CountingHash(raw)
             tar = tarfile.open(fileobj=sink, mode="w", format=tarfile.GNU_FORMAT, encoding="utf-8")
             state.update(root=root, partition=partition, archive_path=archive_path, fs=filesystem, final=path,
-                         tmp=tmp, raw=raw, sink=sink, tar=tar, n=0, payload=0, error=None, error_path=None)
+                         tmp=tmp, raw=raw, sink=sink, tar=tar, n=0, payload=0, last=None, error=None, error_path=None)
 
         def add(member, src_path, content):
-            if state["error"] is not None:
+            if state["error"] is not None or state["last"] == member:
                 return
+            state["last"] = member
             info = tarfile.TarInfo(member)
             info.mode = 0o644
             info.mtime = stamp_time
@@ -230,18 +231,17 @@ def write_archives(spark: SparkSession, targets: DataFrame, members: DataFrame,
     target without members gets an empty tar). ``members``: root,
     partition, member, path. ``content``: optional (path, content) table of
     file bytes; without it, bytes are read from ``path`` inside the tasks.
+    A member that is listed repeatedly is stored once.
     """
-    from lake_export.session import ensure_shipped
+    from lake_export.session import ensure_shipped, spread
     ensure_shipped(spark)
     m = members.select("root", "partition", "member", "path")
     with_content = content is not None
     if with_content:
-        m = m.join(content.select("path", "content").dropDuplicates(["path"]), "path", "left")
+        m = m.join(content.select("path", "content"), "path", "left")
     rows = targets.select("root", "partition", "archive_path").join(m, ["root", "partition"], "left")
     cols = ["root", "partition", "archive_path", "member", "path"] + (["content"] if with_content else [])
-    ordered = (rows.select(*cols)
-               .repartition("archive_path")
-               .sortWithinPartitions("archive_path", "member"))
+    ordered = spread(rows.select(*cols), "archive_path").sortWithinPartitions("archive_path", "member")
     written = ordered.mapInArrow(_tar_writer(stamp_epoch(stamp), with_content), ARCHIVE_SCHEMA)
     written.write.mode("errorifexists").parquet(results_path)
     return spark.read.parquet(results_path)
@@ -256,8 +256,8 @@ def _tar_member_reader(batches):
     from lake_export.sources.filesystem import resolve
 
     for batch in batches:
-        rows = []
         for ap in batch.column("archive_path").to_pylist():
+            rows = []
             filesystem, path, _ = resolve(ap)
             with filesystem.open_input_stream(path) as raw:
                 with tarfile.open(fileobj=raw, mode="r|", encoding="utf-8") as tar:
@@ -274,18 +274,19 @@ def _tar_member_reader(batches):
                             n += len(chunk)
                             h.update(chunk)
                         rows.append((ap, m.name, n, h.hexdigest()))
-        if rows:
-            cols = list(zip(*rows))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(cols[0], pa.string()), pa.array(cols[1], pa.string()),
-                 pa.array(cols[2], pa.int64()), pa.array(cols[3], pa.string())],
-                names=["archive_path", "member", "length", "sha256"])
+            if rows:
+                cols = list(zip(*rows))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(cols[0], pa.string()), pa.array(cols[1], pa.string()),
+                     pa.array(cols[2], pa.int64()), pa.array(cols[3], pa.string())],
+                    names=["archive_path", "member", "length", "sha256"])
 
 
 def read_archive_members(archives: DataFrame) -> DataFrame:
     """Members of each archive read back from the tar files: name, stored size, SHA-256."""
+    from lake_export.session import spread
     paths = archives.where(F.col("ok")).select("archive_path").distinct()
-    return paths.mapInArrow(_tar_member_reader, MEMBER_SCHEMA)
+    return spread(paths).mapInArrow(_tar_member_reader, MEMBER_SCHEMA)
 
 
 def _parquet_in_tar_reader(arrow_schema_bytes: bytes, columns: list[str]):
@@ -307,15 +308,9 @@ def _parquet_in_tar_reader(arrow_schema_bytes: bytes, columns: list[str]):
                 with filesystem.open_input_file(path) as raw:
                     with tarfile.open(fileobj=raw, mode="r:", encoding="utf-8") as tar:
                         for m in tar.getmembers():
-                            if not m.isfile() or m.size < 12:
+                            if not m.isfile() or not m.name.endswith(".parquet"):
                                 continue
                             f = tar.extractfile(m)
-                            head = f.read(4)
-                            f.seek(m.size - 4)
-                            tail = f.read(4)
-                            if head != b"PAR1" or tail != b"PAR1":
-                                continue
-                            f.seek(0)
                             pf = pq.ParquetFile(f)
                             for rb in pf.iter_batches(columns=[c for c in columns if c in pf.schema_arrow.names]):
                                 arrays = []
@@ -332,8 +327,9 @@ def _parquet_in_tar_reader(arrow_schema_bytes: bytes, columns: list[str]):
 
 def read_archived_parquet(archives: DataFrame, data_schema: T.StructType) -> DataFrame:
     """Table rows stored as Parquet inside archives, plus the ``archive_path``
-    and ``partition`` (directory name) they came from. Members that are not
-    Parquet files are skipped."""
+    and ``partition`` (directory name) they came from. Members not named
+    ``.parquet`` are skipped; a damaged Parquet member raises."""
+    from lake_export.session import spread
     import pyarrow as pa
     from pyspark.sql.pandas.types import to_arrow_schema
     out_schema = T.StructType(list(data_schema.fields) + [T.StructField("archive_path", T.StringType()),
@@ -343,8 +339,7 @@ def read_archived_parquet(archives: DataFrame, data_schema: T.StructType) -> Dat
                           and f.type.tz is not None else f for f in arrow_schema])
     schema_bytes = ts_fixed.serialize().to_pybytes()
     paths = archives.where(F.col("ok")).select("archive_path", "partition").dropDuplicates(["archive_path"])
-    paths = paths.repartition(max(1, paths.sparkSession.sparkContext.defaultParallelism))
-    return paths.mapInArrow(_parquet_in_tar_reader(schema_bytes, [f.name for f in data_schema.fields]),
+    return spread(paths).mapInArrow(_parquet_in_tar_reader(schema_bytes, [f.name for f in data_schema.fields]),
                             out_schema)
 
 

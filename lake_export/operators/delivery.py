@@ -15,7 +15,6 @@ one.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import posixpath
 import urllib.error
 import urllib.parse
@@ -29,7 +28,7 @@ from pyspark.sql import types as T
 
 from lake_export.functions import sigv4
 from lake_export.functions.tokens import check_token_body
-from lake_export.session import ensure_shipped
+from lake_export.session import ensure_shipped, spread
 
 
 class DeliveryError(RuntimeError):
@@ -68,15 +67,6 @@ class Consumer:
     scope: str | None = None
 
 
-PRESIGN_SCHEMA = T.StructType([
-    T.StructField("bucket", T.StringType()),
-    T.StructField("object_key", T.StringType()),
-    T.StructField("put_url", T.StringType()),
-    T.StructField("get_url", T.StringType()),
-    T.StructField("expires_at", T.TimestampType()),
-])
-
-
 def _utc(now: dt.datetime | None) -> dt.datetime:
     now = now or dt.datetime.now(dt.timezone.utc)
     return now if now.tzinfo else now.replace(tzinfo=dt.timezone.utc)
@@ -177,6 +167,8 @@ def _retry_from_spool(transport, url, archive_path, spool_dir, content_type):
         status, size = _send_file(transport, url, spool, content_type)
         if not (200 <= status <= 299):
             error = f"HTTP {status}"
+    except FileNotFoundError:
+        error = "archive file is missing"
     except OSError as exc:
         error = f"{type(exc).__name__}: retry failed"
     finally:
@@ -203,7 +195,7 @@ def _upload_rows(transport, content_type, spool_dir):
                     error = str(exc)
                 except OSError as exc:
                     error = f"{type(exc).__name__}: no answer"
-                if error is not None and error != "archive file is missing":
+                if error is not None:
                     mode, attempts = "spool", 2
                     status, size, error = _retry_from_spool(transport, url, src, spool_dir, content_type)
                 ok = error is None and status is not None and 200 <= status <= 299
@@ -228,8 +220,7 @@ def upload_presigned(spark: SparkSession, deliveries: DataFrame, transport, resu
     if on_error not in ("raise", "record"):
         raise ValueError("on_error must be 'raise' or 'record'")
     rows = deliveries.select("archive_path", F.col(source_col).alias("source"), "bucket", "object_key", "put_url")
-    if parallelism:
-        rows = rows.repartition(parallelism)
+    rows = rows.repartition(parallelism) if parallelism else spread(rows)
     rows.mapInArrow(_upload_rows(transport, content_type, spool_dir), UPLOAD_RECEIPT_SCHEMA) \
         .write.mode("errorifexists").parquet(results_path)
     receipts = spark.read.parquet(results_path)
@@ -259,23 +250,22 @@ def upload_to_bucket(spark: SparkSession, objects: DataFrame, store: sigv4.Store
     """Upload every archive with store credentials, creating missing buckets first.
 
     The distinct bucket names (a handful) are checked on the driver before
-    any put; each object is then signed and PUT once inside the tasks. A
-    missing file fails only its own row.
+    any put; each object is then signed and PUT once inside the tasks, so a
+    URL is fresh however long the job runs. A missing file fails only its own row.
     """
     ensure_shipped(spark)
     buckets = [r[0] for r in objects.select("bucket").distinct().collect()]
     ensure_buckets(buckets, store, transport, now)
-    signed = presign_objects(objects.select("archive_path", F.col(source_col).alias("source"), "bucket",
-                                            "object_key"), store, 3600, now, methods=("PUT",))
+    rows = spread(objects.select("archive_path", F.col(source_col).alias("source"), "bucket", "object_key"))
 
     def run(batches):
         import pyarrow as pa
         for b in batches:
             d = b.to_pydict()
             out = {f.name: [] for f in UPLOAD_RECEIPT_SCHEMA.fields}
-            for ap, src, bucket, key, url in zip(d["archive_path"], d["source"], d["bucket"], d["object_key"],
-                                                 d["put_url"]):
+            for ap, src, bucket, key in zip(d["archive_path"], d["source"], d["bucket"], d["object_key"]):
                 status, error, size = None, None, None
+                url = sigv4.presign_object(store, "PUT", bucket, key, sigv4.amz_date(_utc(now)), 3600)
                 try:
                     status, size = _send_file(transport, url, src, "application/octet-stream")
                     if not (200 <= status <= 299):
@@ -289,7 +279,7 @@ def upload_to_bucket(spark: SparkSession, objects: DataFrame, store: sigv4.Store
                     out[k].append(v)
             yield pa.RecordBatch.from_pydict(out, schema=_receipt_arrow_schema())
 
-    signed.mapInArrow(run, UPLOAD_RECEIPT_SCHEMA).write.mode("errorifexists").parquet(results_path)
+    rows.mapInArrow(run, UPLOAD_RECEIPT_SCHEMA).write.mode("errorifexists").parquet(results_path)
     return spark.read.parquet(results_path)
 
 
@@ -358,7 +348,3 @@ def notify_deliveries(spark: SparkSession, deliveries: DataFrame, consumer: Cons
 
     bodies.mapInArrow(run, NOTIFY_RECEIPT_SCHEMA).write.mode("errorifexists").parquet(results_path)
     return spark.read.parquet(results_path)
-
-
-def notify_body(url: str) -> str:
-    return json.dumps({"url": url}, separators=(",", ":"))

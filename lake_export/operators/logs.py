@@ -101,15 +101,15 @@ def upload_throughput_daily(attempts: DataFrame) -> DataFrame:
                     .otherwise(F.col("bytes") / F.lit(1_000_000.0) / seconds).alias("mb_per_s"))
 
 
-def approx_distinct_keys_daily(attempts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct stored objects per bucket and day, estimated with HyperLogLog++.
+def approx_distinct_keys_daily(attempts: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Distinct stored objects per bucket and day, estimated with HyperLogLog sketches.
 
-    The sketch has fixed size per group whatever the data volume; at
-    ``rsd=0.01`` the estimate stays well inside 5% of the exact count.
+    A sketch lists its keys while they are few, so small groups come out exact;
+    it never grows beyond ``2 ** log2_size`` slots, which keep large groups within about 1%.
     """
     a = distinct_attempts(attempts).where(is_2xx(F.col("http_status")))
     return (a.groupBy("bucket", utc_date(F.col("finished_at")).alias("day"))
-            .agg(F.approx_count_distinct("object_key", rsd).cast("double").alias("n_keys_approx"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("object_key", log2_size)).cast("double").alias("n_keys_approx"),
                  F.count(F.lit(1)).cast("long").alias("n_attempts")))
 
 

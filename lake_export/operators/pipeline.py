@@ -23,11 +23,12 @@ def stage_and_archive(spark: SparkSession, df: DataFrame, staging: str, results:
 
     Returns ``(archives, quarantined)``: the archives table (with ``archive``,
     the tar path relative to staging) and the rows whose partition
-    directory could not be written. Raises ``ValueError`` when staging
+    directory could not be written, which are kept in ``<results>_quarantine``. Raises ``ValueError`` when staging
     holds no partition to archive, for example for an empty table.
     """
     stamp = stamp or A.make_stamp()
     writable, quarantined = split_unwritable(df, tuple(by))
+    quarantined.write.parquet(f"{results}_quarantine")
     write_partitioned(writable, staging, by)
     root = canonical(staging)
     files = list_tree(spark, root).cache()
@@ -43,7 +44,7 @@ def stage_and_archive(spark: SparkSession, df: DataFrame, staging: str, results:
     files.unpersist()
     archives = archives.withColumn(
         "archive", F.substring(F.col("archive_path"), F.length(F.lit(root)) + 2, 2**31 - 1))
-    return archives, quarantined
+    return archives, spark.read.parquet(f"{results}_quarantine")
 
 
 def deliver_archives(spark: SparkSession, archives: DataFrame, bucket: str, store, transport, work: str,

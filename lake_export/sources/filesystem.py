@@ -26,9 +26,13 @@ LISTING_SCHEMA = T.StructType([
     T.StructField("modified", T.TimestampType()),
 ])
 
+OBJECT_STORES = ("s3", "s3a")
+
 
 def split_uri(uri: str) -> tuple[str, str]:
-    """(prefix, path): ``file:/x`` → ('file:', '/x'); ``hdfs://h:1/x`` → ('hdfs://h:1', '/x')."""
+    """(prefix, path): ``file:/x`` → ('file:', '/x'); ``hdfs://h:1/x`` → ('hdfs://h:1', '/x').
+
+    In an object store the bucket is part of the path: ``s3a://b/x`` → ('s3a://', 'b/x')."""
     if uri.startswith("file:"):
         rest = uri[len("file:"):]
         while rest.startswith("//"):
@@ -36,6 +40,8 @@ def split_uri(uri: str) -> tuple[str, str]:
         return "file:", rest if rest.startswith("/") else "/" + rest
     if "://" in uri:
         scheme, rest = uri.split("://", 1)
+        if scheme in OBJECT_STORES:
+            return f"{scheme}://", rest
         slash = rest.find("/")
         if slash < 0:
             return f"{scheme}://{rest}", "/"
@@ -49,6 +55,8 @@ def resolve(uri: str):
     prefix, path = split_uri(uri)
     if prefix == "file:":
         return pafs.LocalFileSystem(), path, prefix
+    if prefix.removesuffix("://") in OBJECT_STORES:
+        return pafs.S3FileSystem(), path, prefix
     filesystem, _ = pafs.FileSystem.from_uri(prefix + "/")
     return filesystem, path, prefix
 

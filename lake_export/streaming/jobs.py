@@ -81,14 +81,14 @@ def latest_token_plan(responses: DataFrame) -> DataFrame:
 
 
 def run_upload_status_hourly(spark: SparkSession, landing_dir: str, schema: T.StructType, checkpoint_dir: str,
-                             result_path: str, files_per_batch: int | None = 1) -> DataFrame:
+                             result_path: str, files_per_batch: int | None = None) -> DataFrame:
     q = _run(upload_status_plan(_stream(spark, landing_dir, schema, files_per_batch)), checkpoint_dir, result_path)
     q.awaitTermination()
     return spark.read.parquet(result_path)
 
 
 def run_latest_valid_token(spark: SparkSession, landing_dir: str, schema: T.StructType, checkpoint_dir: str,
-                           result_path: str, files_per_batch: int | None = 1) -> DataFrame:
+                           result_path: str, files_per_batch: int | None = None) -> DataFrame:
     q = _run(latest_token_plan(_stream(spark, landing_dir, schema, files_per_batch)), checkpoint_dir, result_path)
     q.awaitTermination()
     return spark.read.parquet(result_path)

@@ -78,3 +78,45 @@ def test_missing_member_fails_only_its_partition(spark):
     assert res["a=2"].error_path == f"{root}/a=2/gone"
     assert os.path.exists(os.path.join(base, "a=1", "20260101000000.tar"))
     assert not os.path.exists(os.path.join(base, "a=2", "20260101000000.tar"))
+
+
+def test_archives_are_written_by_several_tasks_and_repeated_members_once(spark, tmp_path):
+    from lake_export.operators import archive as A
+    root = f"file:{tmp_path}/out"
+    parts = spark.createDataFrame([(root, f"p={i}") for i in range(20)], "root string, partition string")
+    members = spark.createDataFrame([(root, f"p={i}", "x", f"{i}") for i in range(20)],
+                                    "root string, partition string, member string, path string")
+    content = spark.createDataFrame([(f"{i}", bytes([i])) for i in range(20)] + [("3", bytes([3]))], "path string, content binary")
+    done = A.write_archives(spark, A.archive_targets(parts, "20260101000000", "inside"), members, "20260101000000",
+                            f"{tmp_path}/results", content)
+    assert [r.n_members for r in done.collect()] == [1] * 20
+    assert done.select("_metadata.file_path").distinct().count() > 2
+    assert A.read_archive_members(done).count() == 20
+
+
+def test_damaged_parquet_member_raises(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from lake_export.operators import archive as A
+    with tarfile.open(tmp_path / "a.tar", "w") as tar:
+        info = tarfile.TarInfo("part-0.parquet")  # cut off after four bytes for the test
+        info.size = 4
+        tar.addfile(info, io.BytesIO(b"PAR1"))
+    archives = spark.createDataFrame([(f"file:{tmp_path}/a.tar", "p=1", True)], "archive_path string, partition string, ok boolean")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        A.read_archived_parquet(archives, T.StructType([T.StructField("id", T.LongType())])).collect()
+
+
+def test_unwritable_rows_are_kept_in_the_quarantine(spark, tmp_path):
+    from lake_export.operators.pipeline import stage_and_archive
+    rows = spark.createDataFrame([(1, "a"), (2, "é" * 200)], "id long, name string")
+    archives, quarantined = stage_and_archive(spark, rows, f"{tmp_path}/staging", f"{tmp_path}/archives", which="all")
+    assert archives.count() == 1
+    assert [tuple(r) for r in quarantined.collect()] == [(2, "é" * 200)]
+    assert spark.read.parquet(f"{tmp_path}/archives_quarantine").count() == 1
+
+
+def test_object_store_paths_keep_their_bucket():
+    from lake_export.sources.filesystem import canonical, split_uri
+    assert split_uri("s3a://bucket/a/b") == ("s3a://", "bucket/a/b")
+    assert canonical("s3://bucket/a/") == "s3://bucket/a"

@@ -36,3 +36,16 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_distinct_keys_of_small_groups_are_exact(spark):
+    from pyspark.sql import functions as F
+
+    from lake_export.operators.logs import approx_distinct_keys_daily
+    at = F.to_timestamp(F.lit("2026-01-01 12:00:00"))
+    rows = spark.range(15000).select(
+        F.col("id").alias("attempt_id"), F.col("id").alias("archive_id"), (F.col("id") % 1000).cast("string").alias("bucket"),
+        F.col("id").cast("string").alias("object_key"), F.lit(1).alias("attempt"), F.lit("stream").alias("mode"),
+        F.lit(200).alias("http_status"), F.lit(None).cast("string").alias("error"), F.lit(1).cast("long").alias("bytes_sent"),
+        at.alias("started_at"), at.alias("finished_at"), at.alias("logged_at"))
+    assert {r.n_keys_approx for r in approx_distinct_keys_daily(rows).collect()} == {15.0}
