@@ -71,3 +71,32 @@ def deliver_archives(spark: SparkSession, archives: DataFrame, bucket: str, stor
                                       F.col("bytes").alias("bytes")).withColumnRenamed("ok", "uploaded"),
                       "archive_path", "left")
     return out
+
+
+def deliver_and_announce(spark: SparkSession, archives: DataFrame, bucket: str, store, consumer, transport, work: str,
+                         now=None, source_col: str = "archive_path") -> DataFrame:
+    """Deliver archives and tell the consumer about each stored object; a failure stops only its own row.
+
+    ``archives``: archive_path, and ``source_col`` where its bytes are. Returns per archive path:
+    object_key, uploaded, upload_mode, notified and state: ``clash`` (several paths share the
+    key, which is null here; none is sent, and ``<work>/clashes`` lists them), ``upload_failed``,
+    ``notify_failed`` or ``delivered``. Receipts of uploads and notices stay below ``work``.
+    """
+    from lake_export.operators import delivery as D
+    from lake_export.operators import keys as K
+    paths = archives.groupBy("archive_path").agg(F.min(source_col).alias("source"))
+    keyed = K.assign_object_keys(paths, bucket)
+    paths.join(keyed, "archive_path", "left_anti").write.parquet(f"{work}/clashes")
+    signed = D.presign_objects(keyed.join(paths, "archive_path"), store, now=now)
+    uploads = D.upload_presigned(spark, signed, transport, f"{work}/upload_receipts", f"{work}/spool",
+                                 on_error="record", source_col="source")
+    stored = uploads.where("ok").select(F.lit(None).cast("long").alias("archive_id"), "bucket", "object_key")
+    notices = D.notify_deliveries(spark, D.presign_objects(stored, store, now=now, methods=("GET",)), consumer,
+                                  transport, f"{work}/notices")
+    out = (paths.join(uploads.select("archive_path", "object_key", "ok", "mode"), "archive_path", "left")
+           .join(notices.select("object_key", F.col("ok").alias("told")), "object_key", "left"))
+    uploaded, notified = F.coalesce("ok", F.lit(False)), F.coalesce("told", F.lit(False))
+    state = (F.when(F.col("object_key").isNull(), "clash").when(~uploaded, "upload_failed")
+             .when(~notified, "notify_failed").otherwise("delivered"))
+    return out.select("archive_path", "object_key", uploaded.alias("uploaded"), F.col("mode").alias("upload_mode"),
+                      notified.alias("notified"), state.alias("state"))
