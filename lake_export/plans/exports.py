@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lake_export.operators import archive as A
-from lake_export.operators.pipeline import stage_and_archive
+from lake_export.operators.pipeline import list_tree, stage_and_archive
 from lake_export.session import new_work_dir
+from lake_export.sources.filesystem import set_times, write_files
 from lake_export.sources.tables import read_table
 
 DEFAULT_STAMP = "20260701000000"
+#: Directory time, in seconds, that stands for doc_id 0.
+FIRST_DOCUMENT_TIME = 1_700_000_000
 
 
 def export_orders_by_priority(spark: SparkSession, data_dir: str, stamp: str = DEFAULT_STAMP,
@@ -101,6 +104,37 @@ def archive_existing_directory(spark: SparkSession, data_dir: str, stamp: str =
     return _members_read_back(archives, targets, with_archive=False)
 
 
+def export_documents_tree(spark: SparkSession, data_dir: str, stamp: str = DEFAULT_STAMP,
+                          work_dir: str | None = None) -> DataFrame:
+    """Lay documents out as ``lang=<lang>/<source>/<doc_id>.txt``, archive every language, and
+    report each archived file as the archives hold it.
+
+    A language's directory carries the time of its greatest doc_id, so the newest partition is
+    the one that got the latest document. Documents without language, source or text are left out.
+    """
+    from lake_export.operators import listing as L
+    work = work_dir or new_work_dir(spark, "documents-tree")
+    docs = read_table(spark, data_dir, "documents").dropna(subset=["lang", "source", "text"])
+    partition = F.concat(F.lit("lang="), "lang")
+    files = docs.select(F.concat(partition, F.lit("/"), "source", F.lit("/"), "doc_id", F.lit(".txt")).alias("rel_path"),
+                        F.encode("text", "UTF-8").alias("content"))
+    write_files(spark, files, f"{work}/tree", f"{work}/written")
+    set_times(spark, f"{work}/tree", docs.groupBy(partition.alias("rel_path")).agg(
+        (F.max("doc_id") + FIRST_DOCUMENT_TIME).alias("seconds")))
+    tree = list_tree(spark, f"{work}/tree")
+    parts = L.list_partitions(tree)
+    targets = A.archive_targets(parts, stamp, "sibling", base=f"{work}/tars")
+    archives = A.write_archives(spark, targets, L.archive_members(tree, parts, which="all"), stamp, f"{work}/archives")
+    return _members_read_back(archives, targets, with_archive=False).drop("root")
+
+
+EXPORT_DOCUMENTS_TREE_SQL = """
+SELECT 'lang=' || lang AS partition, source || '/' || doc_id || '.txt' AS member,
+       CAST(strlen(text) AS BIGINT) AS length, sha256(text) AS sha256
+FROM documents WHERE lang IS NOT NULL AND source IS NOT NULL AND text IS NOT NULL
+"""
+
+
 ARCHIVE_PARTITIONS_SQL_TEMPLATE = """
 WITH {members_cte},
 blob AS (SELECT DISTINCT ON (path) path, content FROM file_blobs),

@@ -127,3 +127,48 @@ def scan_tree(spark: SparkSession, roots: list[str], parallelism: int | None = N
     n = parallelism or max(1, min(len(sub_dirs), spark.sparkContext.defaultParallelism * 2))
     dirs = spark.createDataFrame(sub_dirs, "root string, dir string").repartition(n)
     return top.unionByName(dirs.mapInArrow(_walk_dirs, LISTING_SCHEMA))
+
+
+def _write_files(batches):
+    """Task body: write each row's bytes to its path."""
+    import pyarrow as pa
+    made = set()
+    for batch in batches:
+        sizes = []
+        for uri, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+            filesystem, path, _ = resolve(uri)
+            parent = posixpath.dirname(path)
+            if parent not in made:
+                filesystem.create_dir(parent, recursive=True)
+                made.add(parent)
+            with filesystem.open_output_stream(path) as out:
+                out.write(content.as_buffer())
+            sizes.append(content.as_buffer().size)
+        yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(sizes, pa.int64())], names=["path", "length"])
+
+
+def write_files(spark: SparkSession, files: DataFrame, root: str, results_path: str) -> DataFrame:
+    """Write rows of (rel_path, content) as files below ``root``; returns (path, length) of each.
+
+    A repeated task writes the same bytes to the same path.
+    """
+    from pyspark.sql import functions as F
+
+    from lake_export.session import ensure_shipped
+    ensure_shipped(spark)
+    rows = files.select(F.concat(F.lit(canonical(root) + "/"), "rel_path").alias("path"), "content")
+    rows.mapInArrow(_write_files, "path string, length long").write.mode("errorifexists").parquet(results_path)
+    return spark.read.parquet(results_path)
+
+
+def set_times(spark: SparkSession, root: str, times: DataFrame) -> None:
+    """Set the modification time of directories below ``root`` from rows of (rel_path, seconds).
+
+    Meant for top-level directories: the rows are read one partition at a time by the driver,
+    whose Hadoop client is the one that can set times on any file system.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for row in times.toLocalIterator():
+        path = hadoop.Path(canonical(root), row["rel_path"])
+        path.getFileSystem(conf).setTimes(path, int(row["seconds"]) * 1000, -1)
