@@ -7,6 +7,8 @@ are compared with the jobs in the tests.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,12 @@ from lake_export.functions.times import is_2xx, utc_date
 from lake_export.operators import keys as K
 from lake_export.operators import logs as LG
 from lake_export.operators import notices as N
+from lake_export.operators import outlook
 from lake_export.session import ensure_shipped
 from lake_export.sources.tables import read_table
 
 DEFAULT_BUCKET = "export-archive"
+SCORED_SINCE = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 
 
 def _t(spark, data_dir, name):
@@ -158,6 +162,16 @@ def archive_size_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.archive_size_outliers(_t(spark, data_dir, "archive_log"))
 
 
+def predict_upload_failure(spark: SparkSession, data_dir: str, since: dt.datetime = SCORED_SINCE) -> DataFrame:
+    """Chance of failing of each upload attempt since a date, learned from the earlier ones."""
+    return outlook.predict_upload_failure(_t(spark, data_dir, "upload_attempts"), _t(spark, data_dir, "archive_log"), since)
+
+
+def forecast_daily_export_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes that each bucket is to expect on each of the next 14 days."""
+    return outlook.forecast_daily_bytes(_t(spark, data_dir, "upload_attempts"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the raw tables.
 
