@@ -14,6 +14,8 @@ from lake_export.sources.tables import read_table
 
 MIN_SITES = 10
 SKETCH_ERROR = 0.1
+#: Tasks that share the copies of one line in a join.
+PARTS = 16
 
 
 def _name(line: Column) -> Column:
@@ -27,6 +29,14 @@ def _named_lines(docs: DataFrame) -> DataFrame:
         "doc_id", "site", _name(F.col("line")).alias("line")).where("line is not null")
 
 
+def _those_in(lines: DataFrame, chosen: DataFrame, how: str = "inner") -> DataFrame:
+    """`lines` joined with `chosen` (one row per line). A line may stand in every document, so
+    its copies are dealt over PARTS tasks, and the far fewer chosen lines go to each of them."""
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+    return lines.withColumn("_part", part).join(chosen.withColumn("_part", parts), ["line", "_part"], how).drop("_part")
+
+
 def spread_lines(docs: DataFrame, min_sites: int = MIN_SITES, error: float = SKETCH_ERROR) -> DataFrame:
     """Lines of `docs` (doc_id, source, text) that stand on `min_sites` sources or more: line
     (its hash) and keeper, the smallest doc_id that has it. Null sources don't count."""
@@ -35,7 +45,7 @@ def spread_lines(docs: DataFrame, min_sites: int = MIN_SITES, error: float = SKE
     likely = spread.where(F.col("sites") >= int(min_sites * (1 - 4 * error)))
     sure = F.col("sites") > min_sites * (1 + 4 * error)
     near = likely.where(~sure).select("line")
-    exact = (lines.join(near, "line", "left_semi").groupBy("line", "site").agg(F.lit(1).alias("one"))
+    exact = (_those_in(lines, near, "left_semi").groupBy("line", "site").agg(F.lit(1).alias("one"))
              .groupBy("line").agg(F.count("site").alias("exact")))
     return likely.join(exact, "line", "left").where(sure | (F.col("exact") >= min_sites)).select("line", "keeper")
 
@@ -48,7 +58,7 @@ def drop_spread_lines(docs: DataFrame, min_sites: int = MIN_SITES, error: float
     0 and 1). Rows with equal doc_ids are judged alike; a row without doc_id keeps its text.
     """
     spread = spread_lines(docs, min_sites, error)
-    found = (_named_lines(docs).join(spread, "line").where("doc_id > keeper").groupBy(F.col("doc_id").alias("_id"))
+    found = (_those_in(_named_lines(docs), spread).where("doc_id > keeper").groupBy(F.col("doc_id").alias("_id"))
              .agg(F.collect_set("line").alias("_drop")))
     lines = F.split(docs["text"], "\n", -1)
     kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_drop", _name(x)), F.lit(False)))
