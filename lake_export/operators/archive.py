@@ -8,9 +8,9 @@ large a partition is, and file bytes never reach the driver.
 
 Tars are deterministic: members in name order, mode 0644, owner 0, and the
 run stamp as their time, so a retried task writes the same bytes. Each task
-writes to ``_attempt-<id>-<name>`` beside the target and renames it at the
+writes to ``_attempt-<run>-<id>.tar`` beside the target and renames it at the
 end, so a failed or retried task never leaves a partial archive under the
-final name. A partition with a member that cannot be read gets no archive
+final name; what killed tasks of the run left is deleted once all are done. A partition with a member that cannot be read gets no archive
 and an error row instead.
 
 Side effects run exactly once: the writer's result rows are written to a
@@ -24,6 +24,7 @@ import datetime as dt
 import hashlib
 import io
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,7 +112,7 @@ class _CountingHash:
         pass
 
 
-def _tar_writer(stamp_time: int, with_content: bool):
+def _tar_writer(stamp_time: int, with_content: bool, run_id: str):
     """Task body: stream sorted member rows into one tar per archive_path."""
     import tarfile
 
@@ -131,7 +132,7 @@ def _tar_writer(stamp_time: int, with_content: bool):
             filesystem, path, _ = resolve(archive_path)
             parent = posixpath.dirname(path)
             filesystem.create_dir(parent, recursive=True)
-            tmp = posixpath.join(parent, f"_attempt-{attempt}-{posixpath.basename(path)}")
+            tmp = posixpath.join(parent, f"_attempt-{run_id}-{attempt}.tar")
             raw = filesystem.open_output_stream(tmp)
             sink = _CountingHash(raw)
             tar = tarfile.open(fileobj=sink, mode="w", format=tarfile.GNU_FORMAT, encoding="utf-8")
@@ -223,6 +224,35 @@ def _tar_writer(stamp_time: int, with_content: bool):
     return run
 
 
+def _delete_attempts(run_id: str):
+    """Task body: delete the run's unfinished archives in each directory."""
+
+    def run(batches):
+        import pyarrow as pa
+        from pyarrow import fs as pafs
+
+        from lake_export.sources.filesystem import resolve
+
+        for batch in batches:
+            deleted = []
+            for folder in batch.column("folder").to_pylist():
+                filesystem, path, _ = resolve(folder)
+                for info in filesystem.get_file_info(pafs.FileSelector(path, allow_not_found=True)):
+                    if info.base_name.startswith(f"_attempt-{run_id}-"):
+                        filesystem.delete_file(info.path)
+                        deleted.append(info.path)
+            yield pa.RecordBatch.from_arrays([pa.array(deleted, pa.string())], names=["path"])
+
+    return run
+
+
+def delete_attempts(archives: DataFrame, run_id: str) -> int:
+    """Delete what killed tasks of a run left beside its archives; returns the number of files."""
+    from lake_export.session import spread
+    folders = archives.select(F.regexp_extract("archive_path", "^(.*)/[^/]*$", 1).alias("folder")).distinct()
+    return spread(folders).mapInArrow(_delete_attempts(run_id), "path string").count()
+
+
 def write_archives(spark: SparkSession, targets: DataFrame, members: DataFrame, stamp: str,
                    results_path: str, content: DataFrame | None = None) -> DataFrame:
     """Write one tar per target and return the ``archives`` table.
@@ -235,6 +265,7 @@ def write_archives(spark: SparkSession, targets: DataFrame, members: DataFrame,
     """
     from lake_export.session import ensure_shipped, spread
     ensure_shipped(spark)
+    run_id = uuid.uuid4().hex[:12]
     m = members.select("root", "partition", "member", "path")
     with_content = content is not None
     if with_content:
@@ -242,9 +273,11 @@ def write_archives(spark: SparkSession, targets: DataFrame, members: DataFrame,
     rows = targets.select("root", "partition", "archive_path").join(m, ["root", "partition"], "left")
     cols = ["root", "partition", "archive_path", "member", "path"] + (["content"] if with_content else [])
     ordered = spread(rows.select(*cols), "archive_path").sortWithinPartitions("archive_path", "member")
-    written = ordered.mapInArrow(_tar_writer(stamp_epoch(stamp), with_content), ARCHIVE_SCHEMA)
+    written = ordered.mapInArrow(_tar_writer(stamp_epoch(stamp), with_content, run_id), ARCHIVE_SCHEMA)
     written.write.mode("errorifexists").parquet(results_path)
-    return spark.read.parquet(results_path)
+    archives = spark.read.parquet(results_path)
+    delete_attempts(archives, run_id)
+    return archives
 
 
 def _tar_member_reader(batches):

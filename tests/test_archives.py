@@ -120,3 +120,12 @@ def test_object_store_paths_keep_their_bucket():
     from lake_export.sources.filesystem import canonical, split_uri
     assert split_uri("s3a://bucket/a/b") == ("s3a://", "bucket/a/b")
     assert canonical("s3://bucket/a/") == "s3://bucket/a"
+
+
+def test_leftovers_of_killed_tasks_go(spark, tmp_path):
+    from lake_export.operators.archive import delete_attempts
+    for name in ("_attempt-mine-7-x.tar", "_attempt-other-7-x.tar", "x.tar"):
+        (tmp_path / name).write_text("part of a tar")
+    archives = spark.createDataFrame([(f"{tmp_path}/x.tar",), (f"{tmp_path}/y.tar",)], "archive_path string")
+    assert delete_attempts(archives, "mine") == 1
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["_attempt-other-7-x.tar", "x.tar"]
