@@ -94,14 +94,22 @@ def test_edited_fingerprints(docs):
     assert prints[4] == prints[5] != prints[6]
 
 
+def test_short_texts_stay_alike_after_an_edit(spark):
+    draw = random.Random(6)
+    rows = [(n, "".join(draw.choices("abcdefghijklmnop ", k=n))) for n in range(20, 160)]
+    found = fingerprints.compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows) and not [r["n_chars"] for r in found if r["near_edited"] == 0]
+
+
 def test_winnowing_takes_the_rightmost_smallest():
     text = "".join(random.Random(2).choices("ab", k=500))
     hashes, positions = fingerprints.winnow(fingerprints.code_points(text))
     names = dict(zip(positions.tolist(), hashes.tolist(), strict=True))
+    gram = fingerprints.GRAM
     for start in range(len(text) - fingerprints.GRAM - fingerprints.WINDOW + 2):
         inside = [p for p in names if start <= p < start + fingerprints.WINDOW]
         assert inside
-        same = [p for p in range(inside[-1] + 1, start + fingerprints.WINDOW) if text[p:p + 16] == text[inside[-1]:inside[-1] + 16]]
+        same = [p for p in range(inside[-1] + 1, start + fingerprints.WINDOW) if text[p:p + gram] == text[inside[-1]:inside[-1] + gram]]
         assert not same or names[inside[-1]] != min(names[p] for p in inside)
 
 
