@@ -118,6 +118,15 @@ UPLOAD_RECEIPT_SCHEMA = T.StructType([
     T.StructField("error", T.StringType()),
     T.StructField("bytes", T.LongType()),
 ])
+#: The same with every try of an upload, first to last.
+PRESIGNED_RECEIPT_SCHEMA = T.StructType([*UPLOAD_RECEIPT_SCHEMA.fields, T.StructField("tries", T.ArrayType(T.StructType([
+    T.StructField("mode", T.StringType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("error", T.StringType()),
+    T.StructField("bytes", T.LongType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("finished_at", T.TimestampType()),
+])))])
 
 
 def _receipt_arrow_schema():
@@ -128,6 +137,14 @@ def _receipt_arrow_schema():
         ("attempts", pa.int32()), ("error", pa.string()), ("bytes", pa.int64())])
 
 
+def _presigned_arrow_schema():
+    import pyarrow as pa
+    at = pa.timestamp("us", tz="UTC")
+    return _receipt_arrow_schema().append(pa.field("tries", pa.list_(pa.struct([
+        ("mode", pa.string()), ("http_status", pa.int32()), ("error", pa.string()), ("bytes", pa.int64()),
+        ("started_at", at), ("finished_at", at)]))))
+
+
 def _send_file(transport, url, path, content_type):
     """PUT one file with its length; returns (status, error)."""
     from lake_export.sources.filesystem import resolve
@@ -179,14 +196,19 @@ def _retry_from_spool(transport, url, archive_path, spool_dir, content_type):
 
 
 def _upload_rows(transport, content_type, spool_dir):
+    def one_try(mode, status, error, size, started):
+        return {"mode": mode, "http_status": status, "error": error, "bytes": size, "started_at": started,
+                "finished_at": dt.datetime.now(dt.timezone.utc)}
+
     def run(batches):
         import pyarrow as pa
         for b in batches:
             d = b.to_pydict()
-            out = {f.name: [] for f in UPLOAD_RECEIPT_SCHEMA.fields}
+            out = {f.name: [] for f in PRESIGNED_RECEIPT_SCHEMA.fields}
             for ap, src, bucket, key, url in zip(d["archive_path"], d["source"], d["bucket"], d["object_key"],
                                                  d["put_url"]):
                 status, error, mode, attempts, size = None, None, "stream", 1, None
+                started = dt.datetime.now(dt.timezone.utc)
                 try:
                     status, size = _send_file(transport, url, src, content_type)
                     if not (200 <= status <= 299):
@@ -195,13 +217,16 @@ def _upload_rows(transport, content_type, spool_dir):
                     error = str(exc)
                 except OSError as exc:
                     error = f"{type(exc).__name__}: no answer"
+                tries = [one_try(mode, status, error, size, started)]
                 if error is not None:
                     mode, attempts = "spool", 2
+                    started = dt.datetime.now(dt.timezone.utc)
                     status, size, error = _retry_from_spool(transport, url, src, spool_dir, content_type)
+                    tries.append(one_try(mode, status, error, size, started))
                 ok = error is None and status is not None and 200 <= status <= 299
-                for k, v in zip(out, [ap, bucket, key, ok, status, mode, attempts, None if ok else error, size]):
+                for k, v in zip(out, [ap, bucket, key, ok, status, mode, attempts, None if ok else error, size, tries]):
                     out[k].append(v)
-            yield pa.RecordBatch.from_pydict(out, schema=_receipt_arrow_schema())
+            yield pa.RecordBatch.from_pydict(out, schema=_presigned_arrow_schema())
     return run
 
 
@@ -221,7 +246,7 @@ def upload_presigned(spark: SparkSession, deliveries: DataFrame, transport, resu
         raise ValueError("on_error must be 'raise' or 'record'")
     rows = deliveries.select("archive_path", F.col(source_col).alias("source"), "bucket", "object_key", "put_url")
     rows = rows.repartition(parallelism) if parallelism else spread(rows)
-    rows.mapInArrow(_upload_rows(transport, content_type, spool_dir), UPLOAD_RECEIPT_SCHEMA) \
+    rows.mapInArrow(_upload_rows(transport, content_type, spool_dir), PRESIGNED_RECEIPT_SCHEMA) \
         .write.mode("errorifexists").parquet(results_path)
     receipts = spark.read.parquet(results_path)
     if on_error == "raise":

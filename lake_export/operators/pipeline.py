@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lake_export.operators import archive as A
 from lake_export.operators import listing as L
 from lake_export.operators.tables import split_unwritable, write_partitioned
+from lake_export.session import spread
 from lake_export.sources.filesystem import canonical, scan_tree
 
 
@@ -100,3 +103,55 @@ def deliver_and_announce(spark: SparkSession, archives: DataFrame, bucket: str,
              .when(~notified, "notify_failed").otherwise("delivered"))
     return out.select("archive_path", "object_key", uploaded.alias("uploaded"), F.col("mode").alias("upload_mode"),
                       notified.alias("notified"), state.alias("state"))
+
+
+def restart_deliveries(spark: SparkSession, archive_log: DataFrame, attempts: DataFrame, notifications: DataFrame,
+                       bucket: str, store, consumer, transport, work: str, attempts_log: str, notices_log: str,
+                       now=None, source_col: str = "archive_path") -> DataFrame:
+    """Finish a stopped run: upload and announce archives that were never stored, only announce the others.
+
+    An upload goes to the bucket last tried for the archive, else to ``bucket``; archives written to
+    one path share it. Archives whose path shares its key with another path are not uploaded, and
+    ``<work>/clashes`` lists them. Every try and every notice is appended to the Parquet logs
+    ``attempts_log`` and ``notices_log``, with the columns of ``attempts`` and ``notifications``, so
+    the next restart sees only what failed. Returns what was owed, as ``logs.resume_deliveries`` does.
+    """
+    from lake_export.operators import delivery as D
+    from lake_export.operators import keys as K
+    from lake_export.operators import logs as LG
+    run = F.lit(uuid.uuid4().hex)
+    own_key = K.assign_object_keys(archive_log, bucket).select("archive_path", F.lit(True).alias("own_key"))
+    tried = LG.upload_final_status(attempts).select("archive_id", F.col("bucket").alias("tried"))
+    stored = LG.latest_ok_upload(attempts).select("archive_id", F.struct("bucket", "object_key").alias("stored"))
+    (LG.resume_deliveries(archive_log, attempts, notifications).join(own_key, "archive_path", "left")
+     .join(tried, "archive_id", "left").join(stored, "archive_id", "left").write.parquet(f"{work}/owed"))
+    owed = spark.read.parquet(f"{work}/owed")
+    result = owed.select("archive_id", "archive_path", "object_key", "action", "attempts")
+    owed.where("action = 'upload' and own_key is null").select(*result.columns).write.parquet(f"{work}/clashes")
+
+    missing = owed.where("action = 'upload' and own_key").select(
+        "archive_id", "archive_path", F.coalesce("tried", F.lit(bucket)).alias("bucket"), "object_key")
+    sources = archive_log.groupBy("archive_path").agg(F.min(source_col).alias("source"))
+    files = missing.drop("archive_id").distinct().join(sources, "archive_path")
+    uploads = D.upload_presigned(spark, D.presign_objects(files, store, now=now, methods=("PUT",)), transport,
+                                 f"{work}/upload_receipts", f"{work}/spool", on_error="record", source_col="source")
+    sent = missing.join(uploads.select("archive_path", "bucket", "ok", "tries"), ["archive_path", "bucket"])
+    (sent.select("archive_id", "bucket", "object_key", F.posexplode("tries").alias("before", "t"))
+     .select(F.xxhash64(run, "archive_id", "before").alias("attempt_id"), "archive_id", "bucket", "object_key",
+             (F.col("before") + 1).alias("attempt"), "t.mode", "t.http_status", "t.error",
+             F.col("t.bytes").alias("bytes_sent"), "t.started_at", "t.finished_at",
+             F.current_timestamp().alias("logged_at"))
+     .write.mode("append").parquet(attempts_log))
+
+    untold = sent.where("ok").select("archive_id", "bucket", "object_key").union(
+        owed.where("action = 'notify'").select("archive_id", "stored.bucket", "stored.object_key"))
+    D.presign_objects(untold, store, now=now, methods=("GET",)).write.parquet(f"{work}/to_announce")
+    untold = spark.read.parquet(f"{work}/to_announce")
+    notices = D.notify_deliveries(spark, spread(untold), consumer, transport, f"{work}/notices")
+    (notices.join(untold.select("archive_id", "bucket", "get_url"), "archive_id")
+     .select(F.xxhash64(run, "archive_id").alias("notice_id"), "archive_id",
+             F.lit(consumer.producer_id).alias("producer_id"), "bucket", "object_key",
+             F.to_json(F.struct(F.col("get_url").alias("url"))).alias("body"),
+             F.lit(consumer.signature).alias("signature"), "sent_at", "http_status", "response_body")
+     .write.mode("append").parquet(notices_log))
+    return result
