@@ -19,7 +19,7 @@ from lake_export.llm.textarrays import LOWER, MASK, mix, powers, split_words, te
 from lake_export.session import checkpoint_dir, ensure_shipped
 from lake_export.sources.tables import read_table
 
-SIDE = 10
+SIDE = 16
 ROWS = 4
 PART_SHINGLES = 3_000_000
 

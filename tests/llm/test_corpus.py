@@ -81,6 +81,15 @@ def test_near_duplicates_match_comparing_all_pairs(docs, monkeypatch, part):
     assert rows_of(found, "doc_id", "n_shingles", "component_id", "kept") == want
 
 
+def test_pairs_just_at_the_threshold_are_found(spark):
+    rows = []
+    for pair in range(1000):  # 80 of 100 words are shared
+        words = [f"w{pair}x{k}" for k in range(100)]
+        rows += [(2 * pair, " ".join(words[:90])), (2 * pair + 1, " ".join(words[:80] + words[90:]))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=1, percent=80)
+    assert found.where("not kept and component_id = doc_id - 1").count() >= 998
+
+
 def test_edited_fingerprints(docs):
     ordered = sorted((i, t or "") for i, t in texts())
     want = Counter()
