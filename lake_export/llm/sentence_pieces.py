@@ -30,8 +30,9 @@ from lake_export.session import ensure_shipped
 from lake_export.sources.tables import read_table
 
 SPACE = "▁"
-#: Words, and four times as many pairs of pieces, whose outcome a worker remembers.
-REMEMBERED = 1 << 16
+#: Words, and twice as many pairs of pieces, that a worker remembers before the older half of
+#: what it knows makes way; what was used since then stays.
+REMEMBERED = 1 << 17
 ENCODED = "doc_id long, n_pieces long, piece_ids array<int>, round_trip boolean"
 
 
@@ -53,7 +54,7 @@ class PieceCoder:
         self.raw[self.unknown] = " ⁇ ".encode()
         self.automaton = ahocorasick.Automaton()
         for piece in self.score:
-            self.automaton.add_word(piece, (piece, len(piece), {}))
+            self.automaton.add_word(piece, (piece, len(piece), [{}, {}]))
         self.automaton.make_automaton()
         probe = "  a ﬁ  b ½\té\n "
         self.plain = library.normalize(probe) == SPACE + probe.replace(" ", SPACE)
@@ -61,6 +62,7 @@ class PieceCoder:
         apart = not any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.score)
         self.words = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if apart else r"(?s).+")
         self.known: dict[str, tuple[int, ...]] = {}
+        self.before: dict[str, tuple[int, ...]] = {}
         self.pairs = 0
 
     def merged(self, text: str) -> list[str]:
@@ -83,14 +85,17 @@ class PieceCoder:
             last += [""] * (end - done)
             done = end
             before = last[end + 1 - size]
-            stays = after.get(before)
+            stays = after[0].get(before)
             if stays is None:
+                stays = after[1].get(before)
+                if stays is None:
+                    stays = self.merged(before + piece) == ([before, piece] if before else [piece])
                 self.pairs += 1
-                if self.pairs > 4 * REMEMBERED:
+                if self.pairs > 2 * REMEMBERED:
                     self.pairs = 0
                     for _, _, pairs in self.automaton.values():
-                        pairs.clear()
-                stays = after[before] = self.merged(before + piece) == ([before, piece] if before else [piece])
+                        pairs[:] = {}, pairs[0]
+                after[0][before] = stays
             if stays:
                 last.append(piece)
                 done += 1
@@ -114,6 +119,13 @@ class PieceCoder:
         return last
 
     def word_ids(self, word: str) -> tuple[int, ...]:
+        """The ids of a word that isn't in `known`, which it joins."""
+        if len(self.known) >= REMEMBERED:
+            self.known, self.before = {}, self.known
+        ids = self.known[word] = self.before.get(word) or self.split(word)
+        return ids
+
+    def split(self, word: str) -> tuple[int, ...]:
         last, end = self.split_by_merges(word) if self.by_merges else self.split_by_scores(word), len(word)
         ids: list[int] = []
         while end:
@@ -125,17 +137,13 @@ class PieceCoder:
                 ids.append(self.unknown)
             end -= len(piece) or 1
         ids.reverse()
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        self.known[word] = tuple(ids)
-        return self.known[word]
+        return tuple(ids)
 
     def encode(self, text: str) -> list[int]:
         if not text:
             return []
         text = SPACE + text.replace(" ", SPACE) if self.plain else self.library.normalize(text)
-        known = self.known
-        return list(chain.from_iterable([known.get(w) or self.word_ids(w) for w in self.words.findall(text)]))
+        return list(chain.from_iterable([self.known.get(w) or self.word_ids(w) for w in self.words.findall(text)]))
 
     def decode(self, ids: Iterable[int]) -> str:
         text = b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace")
