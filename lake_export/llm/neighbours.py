@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lake_export.llm.ranking import best_rows
 from lake_export.session import checkpoint_dir, ensure_shipped
 from lake_export.sources.tables import read_table
 
@@ -145,18 +146,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, search
         return rows
 
     def rank(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id")
         asks = table["asks"].to_numpy()
         v, ids = matrix(table["v"].combine_chunks()), table["id"].to_numpy()
-        queries, rows, names = v[asks], v[~asks], ids[~asks]
-        most = min(k + 1, len(rows))
-        out = []
-        for start in range(0, len(queries) if most else 0, 512):
-            q = queries[start:start + 512]
-            best = np.argpartition(-(q @ rows.T), most - 1, axis=1)[:, :most]
-            scores = np.stack([(rows[b] * x).sum(axis=1) for x, b in zip(q, best, strict=True)])
-            out.append((np.repeat(ids[asks][start:start + 512], most), names[best].ravel(), scores.ravel()))
-        columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
-        return pa.table(dict(zip(("asked", "id", "score"), columns, strict=True)))
+        query, row, score = best_rows(v[asks], v[~asks], k + 1)
+        return pa.table({"asked": ids[asks][query], "id": ids[~asks][row], "score": score})
 
     placed = "leaf int, block int, part int, asks boolean, id long, v array<double>"
     meeting = groups.select("id", "v").mapInArrow(place(False), placed).unionByName(distinct.mapInArrow(place(True), placed))

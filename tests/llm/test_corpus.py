@@ -149,6 +149,21 @@ def test_neighbours_match_ranking_all_rows(spark):
     assert Counter((r["query_id"], r["rank"], r["vec_id"], round(r["score"], 9)) for r in found.collect()) == want
 
 
+def test_neighbours_settle_ties_by_id_and_find_most(spark):
+    draw = np.random.default_rng(4)
+    bits = draw.integers(0, 2, size=(240, 8)).astype(float)
+    found = neighbours.nearest_neighbours(spark.createDataFrame(list(enumerate(bits.tolist())), "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0)
+    want = Counter()
+    for i in range(0, 240, 20):
+        near = sorted((-float(bits[i] @ bits[j]), j) for j in range(240) if j != i and bits[j].any())[:20]
+        want.update((i, rank, j, -s) for rank, (s, j) in enumerate(near, 1) if bits[i].any())
+    assert rows_of(found, "query_id", "rank", "vec_id", "score") == want
+    spread = draw.normal(size=(4000, 32))
+    found = neighbours.nearest_neighbours(spark.createDataFrame(list(enumerate(spread.tolist())), "vec_id long, embedding array<double>"), F.col("vec_id") % 100 == 0)
+    near = {(i, int(j)) for i in range(0, 4000, 100) for j in [j for j in np.argsort(-spread @ spread[i]) if j != i][:20]}
+    assert len(near & {(r["query_id"], r["vec_id"]) for r in found.collect()}) >= 0.9 * len(near)
+
+
 def test_mix_meets_targets_and_repeats(spark):
     draw = random.Random(4)
     rows = [(i, "w " * draw.randint(0, 60), [None, "a", "b", "c"][i % 4]) for i in range(800)]
