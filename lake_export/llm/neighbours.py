@@ -14,10 +14,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lake_export.llm.ranking import best_rows
+from lake_export.llm.ranking import best_rows, matrix, neighbours_by_id, one_per_vector
 from lake_export.session import checkpoint_dir, ensure_shipped
 from lake_export.sources.tables import read_table
 
@@ -85,10 +85,6 @@ class Forest:
         return found
 
 
-def matrix(vectors: pa.Array) -> np.ndarray:
-    return np.asarray(vectors.flatten().to_numpy(zero_copy_only=False), float).reshape(len(vectors), -1)
-
-
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, searched: float = SEARCHED, seed: int = 5) -> DataFrame:
     """The `k` nearest found rows for each query row of `vectors` (vec_id, embedding).
 
@@ -111,10 +107,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, search
                           "and forall(v, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))").distinct()
     sizes = usable.groupBy(F.size("v").alias("dim")).count().orderBy(F.desc("count"), "dim").first()
     usable = usable.where(F.size("v") == (sizes["dim"] if sizes else 0))
-    by_id = Window.partitionBy("v").orderBy("vec_id")
-    groups = (usable.withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= k + 1)
-              .groupBy("v").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
-              .select(F.col("ids")[0].alias("id"), "v", "ids").checkpoint())
+    groups = one_per_vector(usable, k).checkpoint()
     count = groups.count()
     part = F.pmod(F.xxhash64("v", F.lit(seed)), F.lit(1 << 30)) < int((1 << 30) * min(1.0, SAMPLE / max(1, count)))
     sample = np.array(sorted(r["v"] for r in groups.where(part).select("v").collect()), float)
@@ -155,16 +148,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, search
     placed = "leaf int, block int, part int, asks boolean, id long, v array<double>"
     meeting = groups.select("id", "v").mapInArrow(place(False), placed).unionByName(distinct.mapInArrow(place(True), placed))
     pairs = meeting.groupBy("leaf", "block", "part").applyInArrow(rank, "asked long, id long, score double").groupBy("asked", "id").agg(F.max("score").alias("score"))
-    nearest = Window.partitionBy("asked").orderBy(F.desc("score"), "id")
-    pairs = pairs.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k + 1).drop("place")
-    found = pairs.join(groups.select("id", "ids"), "id").select("asked", F.explode("ids").alias("vec_id"), "score")
-    nearest = Window.partitionBy("asked").orderBy(F.desc("score"), "vec_id")
-    found = found.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k + 1)
-    lists = found.groupBy("asked").agg(F.sort_array(F.collect_list(F.struct("place", "vec_id", "score"))).alias("found"))  # k + 1 at most
-    own = queries.select("query_id", "asked").join(lists, "asked").select(
-        "query_id", F.slice(F.filter("found", lambda x: x["vec_id"] != F.col("query_id")), 1, k).alias("found"))
-    return own.select("query_id", F.posexplode("found").alias("at", "x")).select(
-        "query_id", (F.col("at") + 1).cast("int").alias("rank"), "x.vec_id", "x.score")
+    return neighbours_by_id(queries, groups, pairs, k)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
