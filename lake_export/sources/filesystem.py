@@ -6,9 +6,8 @@ paths) go to the local file system, anything else to the matching
 kept as they are; escapes such as ``%2F`` in partition directory names are
 never decoded.
 
-``scan_tree`` lists one level of each root on the driver and walks the
-subdirectories in Spark tasks, so a tree with millions of files is listed
-in parallel and never passes through the driver.
+``scan_tree`` lists every level in Spark tasks, so a tree with millions of
+files is listed in parallel and never passes through the driver.
 """
 
 from __future__ import annotations
@@ -26,6 +25,10 @@ LISTING_SCHEMA = T.StructType([
     T.StructField("modified", T.TimestampType()),
 ])
 
+#: A listing on its way: entries below ``open`` directories are still to be listed.
+SCAN_SCHEMA = T.StructType([*LISTING_SCHEMA.fields, T.StructField("open", T.BooleanType())])
+LISTED_TOGETHER = 8192
+
 OBJECT_STORES = ("s3", "s3a")
 
 
@@ -79,54 +82,65 @@ def _entry(root, prefix, info):
             int(info.mtime_ns // 1000) if info.mtime_ns is not None else None)
 
 
-def _walk_dirs(batches):
-    """Task body: list every (root, directory) pair recursively."""
-    import pyarrow as pa
-    from pyarrow import fs as pafs
-    for batch in batches:
-        for root, d in zip(batch.column("root").to_pylist(), batch.column("dir").to_pylist()):
-            filesystem, path, prefix = resolve(d)
-            infos = filesystem.get_file_info(pafs.FileSelector(path, recursive=True, allow_not_found=True))
-            rows = [_entry(root, prefix, i) for i in infos]
-            if rows:
-                cols = list(zip(*rows))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(cols[0], pa.string()), pa.array(cols[1], pa.string()),
-                     pa.array(cols[2], pa.bool_()), pa.array(cols[3], pa.int64()),
-                     pa.array(cols[4], pa.timestamp("us", tz="UTC"))],
-                    names=["root", "path", "is_dir", "length", "modified"])
-
-
-def scan_tree(spark: SparkSession, roots: list[str], parallelism: int | None = None) -> DataFrame:
+def _list_open(all_levels: bool):
+    """Task body: pass listed entries on; list what is below each open directory.
+
+    One level's directories stay open for the next step, or with ``all_levels`` everything below
+    is listed. Entries leave in batches, so memory holds one directory at a time.
+    """
+
+    def run(batches):
+        import pyarrow as pa
+        from pyarrow import fs as pafs
+
+        def batch_of(rows):
+            cols = list(zip(*rows)) if rows else [()] * 6
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(cols, schema)], schema=schema)
+
+        schema = pa.schema(list(zip(SCAN_SCHEMA.names, [
+            pa.string(), pa.string(), pa.bool_(), pa.int64(), pa.timestamp("us", tz="UTC"), pa.bool_()])))
+        for batch in batches:
+            is_open = batch.column(5)
+            # An open root has no entry of its own.
+            kept = batch.filter(pa.array([p is not None for p in batch.column(1).to_pylist()]))
+            yield pa.RecordBatch.from_arrays([*(c.cast(f.type) for c, f in zip(kept.columns[:5], schema)), pa.array([False] * len(kept), pa.bool_())],
+                                             schema=schema)
+            found = []
+            for root, path, listed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), is_open.to_pylist()):
+                waiting = [path or root] if listed else []
+                while waiting:
+                    filesystem, inner, prefix = resolve(waiting.pop())
+                    for info in filesystem.get_file_info(pafs.FileSelector(inner, allow_not_found=True)):
+                        row = _entry(root, prefix, info)
+                        if row[2] and all_levels:
+                            waiting.append(row[1])
+                        found.append((*row, row[2] and not all_levels))
+                        if len(found) == LISTED_TOGETHER:
+                            yield batch_of(found)
+                            found = []
+            yield batch_of(found)
+    return run
+
+
+def scan_tree(spark: SparkSession, roots: list[str], parallelism: int | None = None, top_only: bool = False) -> DataFrame:
     """Raw listing (root, path, is_dir, length, modified) of every entry below each root.
 
     A missing root gives no rows. The result has the same shape as a stored
-    listing, so ``operators.listing.list_files`` normalises either.
+    listing, so ``operators.listing.list_files`` normalises either. Directories are dealt
+    over the tasks again after the first and second level, so a deep partition is listed by
+    many tasks. ``top_only`` lists the first level alone.
     """
-    from pyarrow import fs as pafs
+    from pyspark.sql import functions as F
+
     from lake_export.session import ensure_shipped
     ensure_shipped(spark)
-    top_rows, sub_dirs = [], []
-    for root in roots:
-        root_c = canonical(root)
-        filesystem, path, prefix = resolve(root_c)
-        if filesystem.get_file_info(path).type != pafs.FileType.Directory:
-            continue
-        for info in filesystem.get_file_info(pafs.FileSelector(path, recursive=False)):
-            row = _entry(root_c, prefix, info)
-            top_rows.append(row)
-            if row[2]:
-                sub_dirs.append((root_c, row[1]))
-    import datetime as dt
-    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    top = spark.createDataFrame(
-        [(r, p, d, n, epoch + dt.timedelta(microseconds=m) if m is not None else None)
-         for r, p, d, n, m in top_rows], LISTING_SCHEMA)
-    if not sub_dirs:
-        return top
-    n = parallelism or max(1, min(len(sub_dirs), spark.sparkContext.defaultParallelism * 2))
-    dirs = spark.createDataFrame(sub_dirs, "root string, dir string").repartition(n)
-    return top.unionByName(dirs.mapInArrow(_walk_dirs, LISTING_SCHEMA))
+    n = parallelism or spark.sparkContext.defaultParallelism * 2
+    found = spark.createDataFrame([(canonical(r), None, True, 0, None, True) for r in roots], SCAN_SCHEMA)
+    found = found.repartition(max(1, min(n, len(roots)))).mapInArrow(_list_open(False), SCAN_SCHEMA)
+    if not top_only:
+        for all_levels in (False, True):
+            found = found.repartition(n, F.col("path")).mapInArrow(_list_open(all_levels), SCAN_SCHEMA)
+    return found.drop("open")
 
 
 def _write_files(batches):
