@@ -1,8 +1,8 @@
 """Packing partitions into tar archives, and reading archives back.
 
-Writing is a Spark job: the member rows (paths only, or bytes when they come
-from a table of file contents) are hash-partitioned by archive and sorted by
-member name within each task; a task then streams each archive's members
+Writing is a Spark job: the member rows (paths only; bytes that come from a
+table of file contents are written to files first) are hash-partitioned by archive
+and sorted by member name within each task; a task then streams each archive's members
 into one uncompressed GNU tar. Memory stays bounded by a copy buffer however
 large a partition is, and file bytes never reach the driver.
 
@@ -22,7 +22,6 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 import hashlib
-import io
 import posixpath
 import uuid
 
@@ -112,7 +111,7 @@ class _CountingHash:
         pass
 
 
-def _tar_writer(stamp_time: int, with_content: bool, run_id: str):
+def _tar_writer(stamp_time: int, run_id: str):
     """Task body: stream sorted member rows into one tar per archive_path."""
     import tarfile
 
@@ -139,7 +138,7 @@ def _tar_writer(stamp_time: int, with_content: bool, run_id: str):
             state.update(root=root, partition=partition, archive_path=archive_path, fs=filesystem, final=path,
                          tmp=tmp, raw=raw, sink=sink, tar=tar, n=0, payload=0, last=None, error=None, error_path=None)
 
-        def add(member, src_path, content):
+        def add(member, src_path, source):
             if state["error"] is not None or state["last"] == member:
                 return
             state["last"] = member
@@ -149,19 +148,13 @@ def _tar_writer(stamp_time: int, with_content: bool, run_id: str):
             info.uid = info.gid = 0
             info.uname = info.gname = ""
             try:
-                if with_content:
-                    if content is None:
-                        raise FileNotFoundError("no bytes for member")
-                    info.size = len(content)
-                    state["tar"].addfile(info, io.BytesIO(content))
-                else:
-                    src_fs, sp, _ = resolve(src_path)
-                    finfo = src_fs.get_file_info(sp)
-                    if finfo.type != pafs.FileType.File:
-                        raise FileNotFoundError("member file is missing")
-                    info.size = int(finfo.size)
-                    with src_fs.open_input_stream(sp) as src:
-                        state["tar"].addfile(info, src)
+                src_fs, sp, _ = resolve(source)
+                finfo = src_fs.get_file_info(sp)
+                if finfo.type != pafs.FileType.File:
+                    raise FileNotFoundError("member file is missing")
+                info.size = int(finfo.size)
+                with src_fs.open_input_stream(sp) as src:
+                    state["tar"].addfile(info, src)
             except (OSError, tarfile.TarError) as exc:
                 state["error"] = f"{type(exc).__name__}: {exc}"
                 state["error_path"] = src_path
@@ -205,14 +198,13 @@ def _tar_writer(stamp_time: int, with_content: bool, run_id: str):
 
         for batch in batches:
             d = batch.to_pydict()
-            contents = d["content"] if with_content else [None] * batch.num_rows
-            for root, part, ap, member, src, content in zip(
-                    d["root"], d["partition"], d["archive_path"], d["member"], d["path"], contents):
+            for root, part, ap, member, src, source in zip(
+                    d["root"], d["partition"], d["archive_path"], d["member"], d["path"], d["source"]):
                 if not state or state["archive_path"] != ap:
                     finish()
                     start(root, part, ap)
                 if member is not None:
-                    add(member, src, content)
+                    add(member, src, source)
             out = flush_rows()
             if out is not None:
                 yield out
@@ -260,20 +252,23 @@ def write_archives(spark: SparkSession, targets: DataFrame, members: DataFrame,
     ``targets``: root, partition, archive_path (one row per archive; a
     target without members gets an empty tar). ``members``: root,
     partition, member, path. ``content``: optional (path, content) table of
-    file bytes; without it, bytes are read from ``path`` inside the tasks.
-    A member that is listed repeatedly is stored once.
+    file bytes; each task writes its part of it to files below
+    ``<results_path>_content``, so only paths are shuffled. Without it, bytes are
+    read from ``path``. A member that is listed repeatedly is stored once.
     """
     from lake_export.session import ensure_shipped, spread
+    from lake_export.sources.filesystem import canonical, write_files
     ensure_shipped(spark)
     run_id = uuid.uuid4().hex[:12]
-    m = members.select("root", "partition", "member", "path")
-    with_content = content is not None
-    if with_content:
-        m = m.join(content.select("path", "content"), "path", "left")
+    source = F.col("path")
+    if content is not None:
+        stored = f"{canonical(results_path)}_content"
+        write_files(spark, content.select(F.sha2("path", 256).alias("rel_path"), "content"), f"{stored}/files", f"{stored}/written")
+        source = F.concat(F.lit(f"{stored}/files/"), F.sha2("path", 256))
+    m = members.select("root", "partition", "member", "path", source.alias("source"))
     rows = targets.select("root", "partition", "archive_path").join(m, ["root", "partition"], "left")
-    cols = ["root", "partition", "archive_path", "member", "path"] + (["content"] if with_content else [])
-    ordered = spread(rows.select(*cols), "archive_path").sortWithinPartitions("archive_path", "member")
-    written = ordered.mapInArrow(_tar_writer(stamp_epoch(stamp), with_content, run_id), ARCHIVE_SCHEMA)
+    ordered = spread(rows, "archive_path").sortWithinPartitions("archive_path", "member")
+    written = ordered.mapInArrow(_tar_writer(stamp_epoch(stamp), run_id), ARCHIVE_SCHEMA)
     written.write.mode("errorifexists").parquet(results_path)
     archives = spark.read.parquet(results_path)
     delete_attempts(archives, run_id)
@@ -322,6 +317,51 @@ def read_archive_members(archives: DataFrame) -> DataFrame:
     return spread(paths).mapInArrow(_tar_member_reader, MEMBER_SCHEMA)
 
 
+def _unpack(root: str):
+    """Task body: write each member of each tar to ``<root>/<partition>/<member>``."""
+
+    def run(batches):
+        import shutil
+        import tarfile
+
+        import pyarrow as pa
+
+        from lake_export.sources.filesystem import resolve
+
+        target_fs, target, _ = resolve(root)
+        for batch in batches:
+            counts = []
+            for ap, part in zip(batch.column("archive_path").to_pylist(), batch.column("partition").to_pylist()):
+                filesystem, path, _ = resolve(ap)
+                n = 0
+                with filesystem.open_input_stream(path) as raw, tarfile.open(fileobj=raw, mode="r|", encoding="utf-8") as tar:
+                    for member in tar:
+                        if not member.isfile():
+                            continue
+                        out = posixpath.normpath(posixpath.join(target, part, member.name))
+                        if not out.startswith(posixpath.join(target, part) + "/"):
+                            raise ValueError(f"member {member.name!r} lies outside its partition")
+                        target_fs.create_dir(posixpath.dirname(out), recursive=True)
+                        with target_fs.open_output_stream(out) as file:
+                            shutil.copyfileobj(tar.extractfile(member), file, COPY_CHUNK)
+                        n += 1
+                counts.append(n)
+            yield pa.RecordBatch.from_arrays([batch.column("partition"), pa.array(counts, pa.int64())], names=["partition", "n_files"])
+    return run
+
+
+def unpack_archives(spark: SparkSession, archives: DataFrame, root: str, results_path: str) -> DataFrame:
+    """Lay the members of each tar out again as ``<root>/<partition>/<member>``; returns the files per partition.
+
+    A damaged tar, or a member that would lie outside its partition, fails the job.
+    """
+    from lake_export.session import ensure_shipped, spread
+    ensure_shipped(spark)
+    rows = spread(archives.select("archive_path", "partition"))
+    rows.mapInArrow(_unpack(root), "partition string, n_files long").write.mode("errorifexists").parquet(results_path)
+    return spark.read.parquet(results_path)
+
+
 def _parquet_in_tar_reader(arrow_schema_bytes: bytes, columns: list[str]):
     """Task body: rows of every Parquet member of each tar, with the archive path."""
 

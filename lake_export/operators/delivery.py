@@ -8,8 +8,8 @@ failure, so a failed run can be resumed from what it recorded.
 
 A transport is any picklable object with
 ``request(method, url, body=None, length=None, headers=None) -> (status, text)``
-that raises ``OSError`` when no answer comes. ``HttpTransport`` is the real
-one.
+and ``fetch(url, write) -> status``, which hands an object's bytes to ``write`` piece by
+piece. Both raise ``OSError`` when no answer comes. ``HttpTransport`` is the real one.
 """
 
 from __future__ import annotations
@@ -55,6 +55,18 @@ class HttpTransport:
             raise OSError(f"no answer: {type(exc.reason).__name__}") from None
 
 
+    def fetch(self, url, write):
+        try:
+            with urllib.request.urlopen(url, timeout=self.timeout) as resp:
+                while piece := resp.read(1 << 20):
+                    write(piece)
+                return resp.status
+        except urllib.error.HTTPError as exc:
+            return exc.code
+        except urllib.error.URLError as exc:
+            raise OSError(f"no answer: {type(exc.reason).__name__}") from None
+
+
 @dataclass(frozen=True)
 class Consumer:
     """The consumer API: token endpoint, upload endpoint and client credentials."""
@@ -195,7 +207,7 @@ def _retry_from_spool(transport, url, archive_path, spool_dir, content_type):
     return status, size, error
 
 
-def _upload_rows(transport, content_type, spool_dir):
+def _upload_rows(transport, content_type, spool_dir, sign):
     def one_try(mode, status, error, size, started):
         return {"mode": mode, "http_status": status, "error": error, "bytes": size, "started_at": started,
                 "finished_at": dt.datetime.now(dt.timezone.utc)}
@@ -210,7 +222,7 @@ def _upload_rows(transport, content_type, spool_dir):
                 status, error, mode, attempts, size = None, None, "stream", 1, None
                 started = dt.datetime.now(dt.timezone.utc)
                 try:
-                    status, size = _send_file(transport, url, src, content_type)
+                    status, size = _send_file(transport, sign(bucket, key) if sign else url, src, content_type)
                     if not (200 <= status <= 299):
                         error = f"HTTP {status}"
                 except FileNotFoundError as exc:
@@ -221,7 +233,7 @@ def _upload_rows(transport, content_type, spool_dir):
                 if error is not None:
                     mode, attempts = "spool", 2
                     started = dt.datetime.now(dt.timezone.utc)
-                    status, size, error = _retry_from_spool(transport, url, src, spool_dir, content_type)
+                    status, size, error = _retry_from_spool(transport, sign(bucket, key) if sign else url, src, spool_dir, content_type)
                     tries.append(one_try(mode, status, error, size, started))
                 ok = error is None and status is not None and 200 <= status <= 299
                 for k, v in zip(out, [ap, bucket, key, ok, status, mode, attempts, None if ok else error, size, tries]):
@@ -232,10 +244,13 @@ def _upload_rows(transport, content_type, spool_dir):
 
 def upload_presigned(spark: SparkSession, deliveries: DataFrame, transport, results_path: str, spool_dir: str,
                      content_type: str = "application/x-tar", on_error: str = "raise",
-                     parallelism: int | None = None, source_col: str = "archive_path") -> DataFrame:
+                     parallelism: int | None = None, source_col: str = "archive_path", store: sigv4.Store | None = None,
+                     now: dt.datetime | None = None) -> DataFrame:
     """PUT every archive to its presigned URL; retry once from a spool copy on failure.
 
-    ``deliveries``: archive_path, bucket, object_key, put_url. Spool copies
+    ``deliveries``: archive_path, bucket, object_key, put_url. With ``store`` each URL is
+    signed for an hour just before it is used, so a long job doesn't outlive it, and put_url is
+    not needed. Spool copies
     are unique files under ``spool_dir`` and are removed after the retry.
     The bytes are read from ``source_col`` (by default the archive path).
     Receipts are written to ``results_path`` first; with
@@ -244,9 +259,11 @@ def upload_presigned(spark: SparkSession, deliveries: DataFrame, transport, resu
     ensure_shipped(spark)
     if on_error not in ("raise", "record"):
         raise ValueError("on_error must be 'raise' or 'record'")
-    rows = deliveries.select("archive_path", F.col(source_col).alias("source"), "bucket", "object_key", "put_url")
+    sign = store and (lambda bucket, key: sigv4.presign_object(store, "PUT", bucket, key, sigv4.amz_date(_utc(now)), 3600))
+    rows = deliveries.select("archive_path", F.col(source_col).alias("source"), "bucket", "object_key",
+                             F.lit(None).cast("string").alias("put_url") if store else "put_url")
     rows = rows.repartition(parallelism) if parallelism else spread(rows)
-    rows.mapInArrow(_upload_rows(transport, content_type, spool_dir), PRESIGNED_RECEIPT_SCHEMA) \
+    rows.mapInArrow(_upload_rows(transport, content_type, spool_dir, sign), PRESIGNED_RECEIPT_SCHEMA) \
         .write.mode("errorifexists").parquet(results_path)
     receipts = spark.read.parquet(results_path)
     if on_error == "raise":
@@ -308,6 +325,86 @@ def upload_to_bucket(spark: SparkSession, objects: DataFrame, store: sigv4.Store
     return spark.read.parquet(results_path)
 
 
+OBJECT_RECEIPT_SCHEMA = T.StructType([
+    T.StructField("bucket", T.StringType()),
+    T.StructField("object_key", T.StringType()),
+    T.StructField("ok", T.BooleanType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("error", T.StringType()),
+    T.StructField("bytes", T.LongType()),
+    T.StructField("sha256", T.StringType()),
+])
+
+
+def _for_each_object(spark: SparkSession, objects: DataFrame, act, results_path: str) -> DataFrame:
+    """Run ``act(bucket, object_key, path) -> (status, bytes, sha256)`` on each object and keep the receipts."""
+    ensure_shipped(spark)
+
+    def run(batches):
+        import pyarrow as pa
+        schema = pa.schema(list(zip(OBJECT_RECEIPT_SCHEMA.names, [
+            pa.string(), pa.string(), pa.bool_(), pa.int32(), pa.string(), pa.int64(), pa.string()])))
+        for batch in batches:
+            out = []
+            for bucket, key, path in zip(*(c.to_pylist() for c in batch.columns)):
+                status, size, digest, error = None, None, None, None
+                try:
+                    status, size, digest = act(bucket, key, path)
+                    error = None if 200 <= status <= 299 else f"HTTP {status}"
+                except OSError as exc:
+                    error = f"{type(exc).__name__}: no answer"
+                done = error is None
+                out.append((bucket, key, done, status, error, size if done else None, digest if done else None))
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in out], schema)
+
+    path = "path" if "path" in objects.columns else F.lit(None).cast("string").alias("path")
+    rows = spread(objects.select("bucket", "object_key", path))
+    rows.mapInArrow(run, OBJECT_RECEIPT_SCHEMA).write.mode("errorifexists").parquet(results_path)
+    return spark.read.parquet(results_path)
+
+
+def fetch_objects(spark: SparkSession, objects: DataFrame, store: sigv4.Store, transport, results_path: str,
+                  now: dt.datetime | None = None) -> DataFrame:
+    """Fetch every object through a download URL signed just before; returns its size and SHA-256.
+
+    ``objects``: bucket, object_key and, to keep the bytes, the ``path`` they go to. The file
+    appears under its name only when it is whole. A failed fetch is a row with ``ok`` false.
+    """
+
+    def fetch(bucket, key, path):
+        import hashlib
+
+        from lake_export.sources.filesystem import resolve
+        digest, size = hashlib.sha256(), [0]
+        files, inner, out = None, None, None
+        if path is not None:
+            files, inner, _ = resolve(path)
+            files.create_dir(posixpath.dirname(inner), recursive=True)
+            part = f"{inner}.{uuid.uuid4().hex}"
+            out = files.open_output_stream(part)
+
+        def write(piece):
+            digest.update(piece)
+            size[0] += len(piece)
+            if out is not None:
+                out.write(piece)
+
+        url = sigv4.presign_object(store, "GET", bucket, key, sigv4.amz_date(_utc(now)), 3600)
+        try:
+            status = transport.fetch(url, write)
+        finally:
+            if out is not None:
+                out.close()
+        if out is not None:
+            if 200 <= status <= 299:
+                files.move(part, inner)
+            else:
+                files.delete_file(part)
+        return status, size[0], digest.hexdigest()
+
+    return _for_each_object(spark, objects, fetch, results_path)
+
+
 NOTIFY_RECEIPT_SCHEMA = T.StructType([
     T.StructField("archive_id", T.LongType()),
     T.StructField("object_key", T.StringType()),

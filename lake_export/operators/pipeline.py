@@ -34,17 +34,22 @@ def stage_and_archive(spark: SparkSession, df: DataFrame, staging: str, results:
     quarantined.write.parquet(f"{results}_quarantine")
     write_partitioned(writable, staging, by)
     root = canonical(staging)
-    files = list_tree(spark, root).cache()
-    parts = L.list_partitions(files)
-    if parts.limit(1).count() == 0:
-        files.unpersist()
+    parts = L.list_partitions(L.list_files(scan_tree(spark, [root], top_only=True))).cache()
+    newest = L.latest_partition(parts).first()
+    if newest is None:
+        parts.unpersist()
         raise ValueError(f"staging holds no partition to archive: {staging}")
-    chosen = L.latest_partition(parts).select("root", "partition") if which == "latest" else \
-        parts.select("root", "partition")
-    members = L.archive_members(files, parts, which=which)
+    if which == "latest":
+        # Only the chosen partition is walked.
+        parts = parts.where(F.col("partition") == newest["partition"])
+        files = L.list_files(scan_tree(spark, [newest["path"]]).withColumn("root", F.lit(root)))
+    else:
+        files = list_tree(spark, root)
+    chosen = parts.select("root", "partition")
+    members = L.archive_members(files, parts, which="all")
     targets = A.archive_targets(chosen, stamp, "inside")
     archives = A.write_archives(spark, targets, members, stamp, results)
-    files.unpersist()
+    parts.unpersist()
     archives = archives.withColumn(
         "archive", F.substring(F.col("archive_path"), F.length(F.lit(root)) + 2, 2**31 - 1))
     return archives, spark.read.parquet(f"{results}_quarantine")
@@ -57,7 +62,7 @@ def deliver_archives(spark: SparkSession, archives: DataFrame, bucket: str, stor
 
     Keys are the flattened archive paths; if two archives would share a key
     the job fails before any upload. Returns the archives joined with their
-    URLs and upload receipts.
+    upload receipts and, signed after the last upload, their download URLs.
     """
     from lake_export.functions import paths as P
     from lake_export.operators import delivery as D
@@ -67,13 +72,11 @@ def deliver_archives(spark: SparkSession, archives: DataFrame, bucket: str, stor
     clashes = keyed.groupBy("object_key").agg(F.countDistinct("archive_path").alias("n")).where(F.col("n") > 1)
     if clashes.limit(1).count():
         raise D.DeliveryError("two archives map to one object key; nothing was uploaded")
-    signed = D.presign_objects(keyed, store, expires_in, now).cache()
-    receipts = D.upload_presigned(spark, signed, transport, f"{work}/upload_receipts", f"{work}/spool",
-                                  on_error=on_error)
-    out = signed.join(receipts.select("archive_path", "ok", "http_status", "mode", "attempts", "error",
-                                      F.col("bytes").alias("bytes")).withColumnRenamed("ok", "uploaded"),
-                      "archive_path", "left")
-    return out
+    receipts = D.upload_presigned(spark, keyed, transport, f"{work}/upload_receipts", f"{work}/spool",
+                                  on_error=on_error, store=store, now=now)
+    return D.presign_objects(keyed, store, expires_in, now, methods=("GET",)).join(
+        receipts.select("archive_path", F.col("ok").alias("uploaded"), "http_status", "mode", "attempts",
+                        F.col("error").alias("upload_error"), "bytes"), "archive_path", "left")
 
 
 def deliver_and_announce(spark: SparkSession, archives: DataFrame, bucket: str, store, consumer, transport, work: str,
@@ -90,9 +93,8 @@ def deliver_and_announce(spark: SparkSession, archives: DataFrame, bucket: str,
     paths = archives.groupBy("archive_path").agg(F.min(source_col).alias("source"))
     keyed = K.assign_object_keys(paths, bucket)
     paths.join(keyed, "archive_path", "left_anti").write.parquet(f"{work}/clashes")
-    signed = D.presign_objects(keyed.join(paths, "archive_path"), store, now=now)
-    uploads = D.upload_presigned(spark, signed, transport, f"{work}/upload_receipts", f"{work}/spool",
-                                 on_error="record", source_col="source")
+    uploads = D.upload_presigned(spark, keyed.join(paths, "archive_path"), transport, f"{work}/upload_receipts",
+                                 f"{work}/spool", on_error="record", source_col="source", store=store, now=now)
     stored = uploads.where("ok").select(F.lit(None).cast("long").alias("archive_id"), "bucket", "object_key")
     notices = D.notify_deliveries(spark, D.presign_objects(stored, store, now=now, methods=("GET",)), consumer,
                                   transport, f"{work}/notices")
@@ -133,8 +135,8 @@ def restart_deliveries(spark: SparkSession, archive_log: DataFrame, attempts: Da
         "archive_id", "archive_path", F.coalesce("tried", F.lit(bucket)).alias("bucket"), "object_key")
     sources = archive_log.groupBy("archive_path").agg(F.min(source_col).alias("source"))
     files = missing.drop("archive_id").distinct().join(sources, "archive_path")
-    uploads = D.upload_presigned(spark, D.presign_objects(files, store, now=now, methods=("PUT",)), transport,
-                                 f"{work}/upload_receipts", f"{work}/spool", on_error="record", source_col="source")
+    uploads = D.upload_presigned(spark, files, transport, f"{work}/upload_receipts", f"{work}/spool", on_error="record",
+                                 source_col="source", store=store, now=now)
     sent = missing.join(uploads.select("archive_path", "bucket", "ok", "tries"), ["archive_path", "bucket"])
     (sent.select("archive_id", "bucket", "object_key", F.posexplode("tries").alias("before", "t"))
      .select(F.xxhash64(run, "archive_id", "before").alias("attempt_id"), "archive_id", "bucket", "object_key",
