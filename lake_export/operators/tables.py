@@ -49,6 +49,20 @@ def read_staged_table(spark: SparkSession, path: str, data_schema: T.StructType,
             .option("pathGlobFilter", "*.parquet").parquet(path))
 
 
+def read_partitions(spark: SparkSession, path: str, data_schema: T.StructType, by: str, partitions: DataFrame, *more) -> DataFrame:
+    """Rows of the named ``partition`` directories of a staged table, with ``more`` columns.
+
+    The join is on the partition column itself, so Spark can skip the files of other partitions.
+    """
+    staged = read_staged_table(spark, path, data_schema, (by,)).select(*data_schema.names, *more)
+    value = P.decode_partition_value(F.substring("partition", len(by) + 2, 2**31 - 1))
+    wanted = partitions.select(value.alias(by))
+    # The default directory reads back as null, which no equality finds.
+    has_null = wanted.where(F.col(by).isNull()).limit(1).select(F.lit(1).alias("_null"))
+    return staged.join(wanted.where(F.col(by).isNotNull()), by, "left_semi").select(*staged.columns).unionByName(
+        staged.where(F.col(by).isNull()).join(has_null, F.lit(1) == F.col("_null"), "left_semi"))
+
+
 def rows_per_partition_dir(staged: DataFrame, by: str = "name") -> DataFrame:
     """Rows per partition directory, the directory named as the writer names it."""
     return (staged.groupBy(P.partition_dir_name(by, F.col(by)).alias("partition"))
