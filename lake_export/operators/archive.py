@@ -362,7 +362,7 @@ def unpack_archives(spark: SparkSession, archives: DataFrame, root: str, results
     return spark.read.parquet(results_path)
 
 
-def _parquet_in_tar_reader(arrow_schema_bytes: bytes, columns: list[str]):
+def _parquet_in_tar_reader(arrow_schema_bytes: bytes, columns: list[str], below: str):
     """Task body: rows of every Parquet member of each tar, with the archive path."""
 
     def run(batches):
@@ -381,7 +381,7 @@ def _parquet_in_tar_reader(arrow_schema_bytes: bytes, columns: list[str]):
                 with filesystem.open_input_file(path) as raw:
                     with tarfile.open(fileobj=raw, mode="r:", encoding="utf-8") as tar:
                         for m in tar.getmembers():
-                            if not m.isfile() or not m.name.endswith(".parquet"):
+                            if not m.isfile() or not m.name.endswith(".parquet") or not m.name.startswith(below):
                                 continue
                             f = tar.extractfile(m)
                             pf = pq.ParquetFile(f)
@@ -398,10 +398,10 @@ def _parquet_in_tar_reader(arrow_schema_bytes: bytes, columns: list[str]):
     return run
 
 
-def read_archived_parquet(archives: DataFrame, data_schema: T.StructType) -> DataFrame:
+def read_archived_parquet(archives: DataFrame, data_schema: T.StructType, below: str = "") -> DataFrame:
     """Table rows stored as Parquet inside archives, plus the ``archive_path``
     and ``partition`` (directory name) they came from. Members not named
-    ``.parquet`` are skipped; a damaged Parquet member raises."""
+    ``.parquet``, or outside the folder ``below``, are skipped; a damaged Parquet member raises."""
     from lake_export.session import spread
     import pyarrow as pa
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -412,7 +412,7 @@ def read_archived_parquet(archives: DataFrame, data_schema: T.StructType) -> Dat
                           and f.type.tz is not None else f for f in arrow_schema])
     schema_bytes = ts_fixed.serialize().to_pybytes()
     paths = archives.where(F.col("ok")).select("archive_path", "partition").dropDuplicates(["archive_path"])
-    return spread(paths).mapInArrow(_parquet_in_tar_reader(schema_bytes, [f.name for f in data_schema.fields]),
+    return spread(paths).mapInArrow(_parquet_in_tar_reader(schema_bytes, [f.name for f in data_schema.fields], below),
                             out_schema)
 
 

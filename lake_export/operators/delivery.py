@@ -405,6 +405,50 @@ def fetch_objects(spark: SparkSession, objects: DataFrame, store: sigv4.Store, t
     return _for_each_object(spark, objects, fetch, results_path)
 
 
+def _hash_files(batches):
+    """Task body: size and SHA-256 of each file; both null when it is missing."""
+    import hashlib
+
+    import pyarrow as pa
+
+    from lake_export.sources.filesystem import resolve
+    for batch in batches:
+        found = []
+        for path in batch.column("source").to_pylist():
+            files, inner, _ = resolve(path)
+            try:
+                with files.open_input_stream(inner) as file:
+                    digest, size = hashlib.sha256(), 0
+                    while piece := file.read(1 << 20):
+                        digest.update(piece)
+                        size += len(piece)
+                found.append((size, digest.hexdigest()))
+            except FileNotFoundError:
+                found.append((None, None))
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.string())],
+            names=[*batch.schema.names, "local_bytes", "local_sha256"])
+
+
+def verify_objects(spark: SparkSession, uploads: DataFrame, store: sigv4.Store, transport, results_path: str,
+                   now: dt.datetime | None = None, source_col: str = "archive_path") -> DataFrame:
+    """Compare each stored object with the archive that was sent, by size and SHA-256.
+
+    ``uploads``: archive_path, bucket, object_key and, in ``source_col``, where the archive's bytes are. ``state`` is
+    'match', 'mismatch', 'missing' (the store answers 404) or 'error'; the archive and the object are each read
+    once, by tasks, and nothing is kept of them.
+    """
+    ensure_shipped(spark)
+    rows = uploads.select("archive_path", "bucket", "object_key", F.col(source_col).alias("source"))
+    local = spread(rows).mapInArrow(_hash_files, T.StructType([*rows.schema.fields, T.StructField("local_bytes", T.LongType()), T.StructField("local_sha256", T.StringType())]))
+    remote = fetch_objects(spark, rows.select("bucket", "object_key"), store, transport, results_path, now).select(
+        "bucket", "object_key", "ok", "http_status", F.col("bytes").alias("remote_bytes"), F.col("sha256").alias("remote_sha256"))
+    same = F.col("local_sha256").eqNullSafe(F.col("remote_sha256")) & F.col("local_bytes").eqNullSafe(F.col("remote_bytes"))
+    state = (F.when(F.col("http_status") == 404, "missing").when(~F.col("ok"), "error").when(same, "match").otherwise("mismatch"))
+    return local.join(remote, ["bucket", "object_key"]).select(
+        "archive_path", "object_key", "local_bytes", "remote_bytes", "local_sha256", "remote_sha256", state.alias("state"))
+
+
 NOTIFY_RECEIPT_SCHEMA = T.StructType([
     T.StructField("archive_id", T.LongType()),
     T.StructField("object_key", T.StringType()),
