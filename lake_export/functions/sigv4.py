@@ -78,9 +78,10 @@ def presign(method: str, scheme: str, host: str, path: str, access_key: str, sec
     return f"{scheme}://{host}{path}?{query}&X-Amz-Signature={signature}"
 
 
-def presign_object(store: Store, method: str, bucket: str, key: str, when: str, expires: int) -> str:
+def presign_object(store: Store, method: str, bucket: str, key: str, when: str, expires: int,
+                   extra_query: dict | None = None) -> str:
     """Path-style presigned URL ``<endpoint>/<bucket>/<key>``."""
     parts = urlsplit(store.endpoint)
     path = "/" + encode_path(bucket) + ("/" + encode_path(key) if key else "")
     return presign(method, parts.scheme, parts.netloc, path, store.access_key, store.secret_key, store.region,
-                   when, expires)
+                   when, expires, extra_query)

@@ -336,7 +336,7 @@ OBJECT_RECEIPT_SCHEMA = T.StructType([
 ])
 
 
-def _for_each_object(spark: SparkSession, objects: DataFrame, act, results_path: str) -> DataFrame:
+def for_each_object(spark: SparkSession, objects: DataFrame, act, results_path: str) -> DataFrame:
     """Run ``act(bucket, object_key, path) -> (status, bytes, sha256)`` on each object and keep the receipts."""
     ensure_shipped(spark)
 
@@ -402,7 +402,7 @@ def fetch_objects(spark: SparkSession, objects: DataFrame, store: sigv4.Store, t
                 files.delete_file(part)
         return status, size[0], digest.hexdigest()
 
-    return _for_each_object(spark, objects, fetch, results_path)
+    return for_each_object(spark, objects, fetch, results_path)
 
 
 def _hash_files(batches):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lake_export.functions import paths as P
 from lake_export.operators.publish import publish_replace_partitions, retire_partitions
-from lake_export.operators.tables import read_staged_table, split_unwritable, write_partitioned
+from lake_export.operators.tables import read_partitions, read_staged_table, split_unwritable, write_partitioned
 
 
 def merge_updates(spark: SparkSession, target: str, updates: DataFrame, work: str, retire_dir: str, by: str = "name",
@@ -43,11 +43,9 @@ def merge_updates(spark: SparkSession, target: str, updates: DataFrame, work: st
     changed.select(partition).distinct().write.parquet(f"{work}/partitions")
     touched = spark.read.parquet(f"{work}/partitions")
 
-    merged = current.join(best.select(key), key, "left_anti").unionByName(
-        best.select(key, "best.*").select(*current.columns))
-    rows = (merged.withColumn("partition", P.partition_dir_name(by, F.col(by)))
-            .join(touched, "partition", "left_semi").drop("partition"))
-    write_partitioned(rows, f"{work}/staging", (by,))
+    kept = read_partitions(spark, target, updates.schema, by, touched).join(best.select(key), key, "left_anti")
+    newest = best.select(key, "best.*").withColumn("partition", P.partition_dir_name(by, F.col(by))).join(touched, "partition", "left_semi")
+    write_partitioned(kept.unionByName(newest.select(*kept.columns)), f"{work}/staging", (by,))
     filled = read_staged_table(spark, f"{work}/staging", updates.schema, (by,)).select(
         P.partition_dir_name(by, F.col(by)).alias("partition")).distinct()
     filled.write.parquet(f"{work}/filled")

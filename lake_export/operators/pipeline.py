@@ -107,6 +107,29 @@ def deliver_and_announce(spark: SparkSession, archives: DataFrame, bucket: str,
                       notified.alias("notified"), state.alias("state"))
 
 
+def refresh_expired_urls(spark: SparkSession, notifications: DataFrame, store, consumer, transport, work: str, now) -> DataFrame:
+    """Announce delivered objects again whose last accepted notice carries a URL that has expired at ``now``.
+
+    A URL whose expiry can't be read counts as expired. Each such archive gets one notice with a new URL
+    for the same object; no other archive gets any. Returns archive_id, bucket, object_key, old_expires_at,
+    new_expires_at and ok; the consumer's answers are appended to ``<work>/notices``.
+    """
+    from lake_export.functions.times import is_2xx
+    from lake_export.operators import delivery as D
+    from lake_export.operators import logs as LG
+    from lake_export.operators.notices import url_expiry_audit
+    last = LG.distinct_notices(notifications).where(is_2xx(F.col("http_status"))).groupBy("archive_id").agg(
+        F.max(F.struct("sent_at", "notice_id", "bucket", "object_key")).alias("n")).select("archive_id", "n.*")
+    known = last.join(url_expiry_audit(notifications).select("notice_id", F.col("expires_at").alias("old_expires_at")), "notice_id")
+    due = known.where(F.col("old_expires_at").isNull() | (F.col("old_expires_at") <= F.lit(now)))
+    run = uuid.uuid4().hex[:12]
+    due.select("archive_id", "bucket", "object_key", "old_expires_at").write.parquet(f"{work}/due-{run}")
+    signed = D.presign_objects(spark.read.parquet(f"{work}/due-{run}"), store, now=now, methods=("GET",))
+    answers = D.notify_deliveries(spark, spread(signed), consumer, transport, f"{work}/notices/run={run}")
+    return signed.join(answers.select("archive_id", "ok"), "archive_id").select(
+        "archive_id", "bucket", "object_key", "old_expires_at", F.col("expires_at").alias("new_expires_at"), "ok")
+
+
 def restart_deliveries(spark: SparkSession, archive_log: DataFrame, attempts: DataFrame, notifications: DataFrame,
                        bucket: str, store, consumer, transport, work: str, attempts_log: str, notices_log: str,
                        now=None, source_col: str = "archive_path") -> DataFrame:

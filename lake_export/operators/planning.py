@@ -62,6 +62,13 @@ def blob_listing_mismatch(files: DataFrame, blobs: DataFrame) -> DataFrame:
                     "listed_length", "blob_length"))
 
 
+def broken_partitions(files: DataFrame, mismatches: DataFrame) -> DataFrame:
+    """Partitions that can't be archived as listed: root, partition and how many files are missing or changed."""
+    below = files.where((F.col("depth") > 1) & ~F.col("is_dir")).select("root", "path", F.col("top_entry").alias("partition"))
+    return (mismatches.where("state in ('missing', 'length_changed')").select("root", "path").join(below, ["root", "path"])
+            .groupBy("root", "partition").agg(F.count("*").alias("n_files")))
+
+
 CHUNK_SCHEMA = T.StructType([
     T.StructField("root", T.StringType()),
     T.StructField("partition", T.StringType()),

@@ -18,7 +18,7 @@ from lake_export.operators import keys as K
 from lake_export.operators import logs as LG
 from lake_export.operators import notices as N
 from lake_export.operators import outlook
-from lake_export.session import ensure_shipped
+from lake_export.session import ensure_shipped, new_work_dir
 from lake_export.sources.tables import read_table
 
 DEFAULT_BUCKET = "export-archive"
@@ -101,9 +101,13 @@ def notification_url_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.notification_url_check(_t(spark, data_dir, "notifications"))
 
 
-def parse_token_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed tokens with validity and reason; the quarantine is the invalid rows with their raw body."""
-    return parse_token_responses_result(parsed_tokens(_t(spark, data_dir, "token_responses")))
+def parse_token_responses(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Typed tokens with validity and reason; invalid answers go to ``quarantine`` below the work folder
+    with their reason and raw body."""
+    work = work_dir or new_work_dir(spark, "token-responses")
+    parsed = parsed_tokens(_t(spark, data_dir, "token_responses"))
+    parsed.where(~F.col("valid")).select("response_id", "client_id", "requested_at", "http_status", "reason", "body").write.parquet(f"{work}/quarantine")
+    return parse_token_responses_result(parsed)
 
 
 def parse_token_responses_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +148,10 @@ def token_failure_daily(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("reasons", F.coalesce("reasons", F.create_map().cast("map<string,bigint>"))))
 
 
-def assign_object_keys(spark: SparkSession, data_dir: str, bucket: str = DEFAULT_BUCKET) -> DataFrame:
+def assign_object_keys(spark: SparkSession, data_dir: str, bucket: str = DEFAULT_BUCKET, work_dir: str | None = None) -> DataFrame:
+    """A key for each archive path; ``clashes`` below the work folder has the keys that several paths share."""
+    work = work_dir or new_work_dir(spark, "object-keys")
+    K.object_key_clashes(_t(spark, data_dir, "archive_log")).select("object_key", "paths").write.parquet(f"{work}/clashes")
     return K.assign_object_keys(_t(spark, data_dir, "archive_log"), bucket)
 
 

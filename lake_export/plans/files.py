@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lake_export.functions import paths as P
 from lake_export.operators import listing as L
 from lake_export.operators import planning
+from lake_export.session import new_work_dir
 from lake_export.sources.tables import read_table
 
 
@@ -89,8 +90,14 @@ def archive_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.archive_plan(parts, members, blobs_table(spark, data_dir))
 
 
-def blob_listing_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return planning.blob_listing_mismatch(files_table(spark, data_dir), blobs_table(spark, data_dir))
+def blob_listing_mismatch(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Files whose bytes don't fit the listing; ``flagged`` below the work folder names their partitions."""
+    work = work_dir or new_work_dir(spark, "blob-mismatch")
+    files = files_table(spark, data_dir)
+    planning.blob_listing_mismatch(files, blobs_table(spark, data_dir)).write.parquet(f"{work}/mismatches")
+    found = spark.read.parquet(f"{work}/mismatches")
+    planning.broken_partitions(files, found).write.parquet(f"{work}/flagged")
+    return found
 
 
 def split_oversized_partitions(spark: SparkSession, data_dir: str, cap: int = 5_000_000_000) -> DataFrame:
