@@ -60,14 +60,14 @@ def drop_spread_lines(docs: DataFrame, min_sites: int = MIN_SITES, error: float
     spread = spread_lines(docs, min_sites, error)
     found = (_those_in(_named_lines(docs), spread).where("doc_id > keeper").groupBy(F.col("doc_id").alias("_id"))
              .agg(F.collect_set("line").alias("_drop")))
-    lines = F.split(docs["text"], "\n", -1)
-    kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_drop", _name(x)), F.lit(False)))
+    drop, lines = found["_drop"], F.split(docs["text"], "\n", -1)
+    kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains(drop, _name(x)), F.lit(False)))
     joined = docs.join(found, docs["doc_id"] == found["_id"], "left")
     own = [docs[f"`{c}`"] for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
     total = F.when(docs["text"].isNull(), 0).otherwise(F.size(lines))
     return joined.select(
-        *own, F.when(F.col("_drop").isNull(), docs["text"]).otherwise(F.array_join(kept, "\n")).alias("text"),
-        total.alias("n_lines"), F.when(F.col("_drop").isNull(), 0).otherwise(total - F.size(kept)).alias("n_removed"))
+        *own, F.when(drop.isNull(), docs["text"]).otherwise(F.array_join(kept, "\n")).alias("text"),
+        total.alias("n_lines"), F.when(drop.isNull(), 0).otherwise(total - F.size(kept)).alias("n_removed"))
 
 
 def document_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

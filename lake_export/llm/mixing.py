@@ -142,7 +142,8 @@ def take_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: float
     copies = mix_sources(docs, weights, most, seed).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
     copies = copies.where("_copies > 0")
     taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[f"`{c}`"] for c in docs.columns])
+    rows = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row")
+    return taken.select(rows, F.explode(F.sequence(F.lit(1), copies["_copies"]))).select("row.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -204,6 +206,46 @@ def test_personal_data(spark):
     assert spans[2] == spans[3] == ""
 
 
+def test_personal_data_in_other_formats(spark):
+    # Made-up numbers and addresses.
+    draw = random.Random(13)
+    digits = lambda n: "".join(draw.choices("0123456789", k=n))
+    rows = []
+    for i in range(400):
+        card = next(c for c in iter(lambda: digits(16), None) if personal_data.luhn(c))
+        rows.append((i, f"call +1 ({digits(3)}) {digits(3)}-{digits(4)} or pay {card} now, host 10.0.{i % 256}.1 on 2026-01-{10 + i % 20} 12, no {digits(10)}"))
+    asked = [(1000 + i, f"call {digits(3)}-{digits(3)}-{digits(4)} or write") for i in range(50)]
+    found = {r["doc_id"]: r for r in personal_data.find_personal_data(spark.createDataFrame(rows + asked, "doc_id long, text string")).collect()}
+    assert sum(found[i]["n_added"] == 1 and found[i]["spans"] == "phone:5:17" for i, _ in asked) >= 45
+    assert sum(found[i]["n_added"] for i, _ in rows) <= 4 and all(found[i]["n_phone"] == found[i]["n_card"] == found[i]["n_ip"] == 1 for i, _ in rows)
+
+
+STRICT = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
+
+
+def test_strict_spans_match_plain_patterns_in_linear_time():
+    draw = random.Random(14)
+    for _ in range(3000):
+        text = "".join(draw.choices("a1.@-+ 25é", k=draw.randint(0, 40)))
+        want = [(0, *m.span()) for m in re.finditer(STRICT["email"], text)]
+        want += [(1, *m.span()) for m in re.finditer(STRICT["ip"], text) if all(int(p) <= 255 for p in m[0].split("."))]
+        assert [s for s in personal_data.strict_spans(text) if s[0] < 2] == want
+    for long in ("a" * 10**6 + "@ .", "1" * 10**6 + ". @", "a@" * 300000, "1." * 300000, "+1" * 300000):
+        start = time.monotonic()
+        spans = personal_data.strict_spans(long)
+        sum(1 for _ in personal_data.candidates(long, spans))
+        assert time.monotonic() - start < 20
+
+
+def test_columns_may_share_the_names_that_jobs_use(spark):
+    names = ["_drop", "_id", "_copies", "_copy", "line", "row", "copies"]
+    rows = [(i, f"own {i}\nmenu", f"s{i}", *([i] * len(names))) for i in range(12)]
+    frame = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    kept = boilerplate.drop_spread_lines(frame)
+    assert kept.where("text = concat('own ', doc_id)").count() == 11 and set(names) <= set(kept.columns)
+    assert mixing.take_mix(frame).columns == frame.columns and mixing.take_mix(frame).where("_copy <> doc_id").count() == 0
+
+
 def test_empty_tables(spark, docs):
     none, folder = docs.limit(0), os.environ["TOKENIZER_DIR"]
     model = languages.fit_languages(none)
