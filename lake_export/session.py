@@ -85,8 +85,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, creating a local one only
-    when the session has none."""
+    """The shared checkpoint folder of the session. A session on one machine that has none gets a
+    local one; on a cluster ``spark.checkpoint.dir`` has to name a folder that all executors reach."""
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
@@ -94,6 +94,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if sc.master.split("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors reach")
     local = tempfile.mkdtemp(prefix="lake-export-checkpoint-")
     sc.setCheckpointDir(local)
     return (sc.getCheckpointDir() or local).rstrip("/")
