@@ -131,7 +131,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rows = texts.mapInArrow(sketch, "doc_id long, n_shingles long, sum long, sum2 long, sketches array<long>").checkpoint()
     same = ["n_shingles", "sum", "sum2"]
     classes = rows.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("id"), F.first("sketches").alias("sketches"))
-    copies = rows.where("n_shingles > 0 and doc_id is not null").join(classes.drop("sketches"), same).select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
+    # Copies only learn their class here and their group at the end, so no round of linking sees them.
+    owners = rows.where("n_shingles > 0 and doc_id is not null").join(classes.drop("sketches"), same).select("doc_id", "id").distinct()
+    homes = owners.groupBy("doc_id").agg(F.min("id").alias("home"), F.max("id").alias("last")).checkpoint()
+    several = owners.join(homes.where("home < last"), "doc_id").select(F.col("id").alias("a"), F.col("home").alias("b"))
 
     # A table key can only be shared where both of its halves are.
     halves = classes.select("id", F.posexplode("sketches").alias("slot", "value"))
@@ -176,8 +179,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             yield linked(now, sets, ids, parts)
 
     links = full.mapInArrow(confirm, "a long, b long")
-    roots = connected_components(links.union(copies))
-    return rows.join(roots, rows["doc_id"] == roots["node"], "left").select(
+    roots = connected_components(links.union(several))
+    groups = homes.join(roots, homes["home"] == roots["node"], "left").select("doc_id", F.coalesce("root", "home").alias("root"))
+    return rows.join(groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"), (F.coalesce("root", "doc_id").eqNullSafe(F.col("doc_id"))).alias("kept"))
 
 

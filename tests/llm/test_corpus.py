@@ -92,6 +92,13 @@ def test_pairs_just_at_the_threshold_are_found(spark):
     assert found.where("not kept and component_id = doc_id - 1").count() >= 998
 
 
+def test_rows_that_share_an_id_link_what_each_is_like(spark):
+    rows = [(3, "a b c d e"), (5, "A b c d e"), (5, "f g h i j"), (7, "f g h i j"), (7, ""), (7, "f g h i j"), (8, "k l m"), (9, None), (None, "k l m")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=85)
+    assert rows_of(found, "doc_id", "component_id", "kept") == Counter(
+        [(3, 3, True)] + [(5, 3, False)] * 2 + [(7, 3, False)] * 3 + [(8, 8, True), (9, 9, True), (None, None, True)])
+
+
 def test_edited_fingerprints(docs):
     ordered = sorted((i, t or "") for i, t in texts())
     want = Counter()
