@@ -99,6 +99,48 @@ def linked_roots(sets: list[np.ndarray], ids: np.ndarray, other: np.ndarray, per
                 yield int(ids[i]), int(ids[j])
 
 
+def table_keys(classes: DataFrame) -> DataFrame:
+    """id, key: the table keys of `classes` (id, sketches). A key can only be shared where both of
+    its halves are, so keys of other halves are left out."""
+    halves = classes.select("id", F.posexplode("sketches").alias("slot", "value"))
+    shared = halves.groupBy("slot", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    halves = halves.join(shared, ["slot", "value"]).groupBy("id").agg(F.collect_list(F.struct("slot", "value")).alias("h"))
+    keys = halves.select("id", "h", F.explode(F.filter("h", lambda x: x["slot"] < SIDE)).alias("one"))
+    return keys.select("id", "one", F.explode(F.filter("h", lambda x: x["slot"] >= SIDE)).alias("two")).select("id", F.xxhash64("one", "two").alias("key"))
+
+
+def comparisons(groups: DataFrame, classes: DataFrame) -> DataFrame:
+    """The texts to compare in each task (root, unit, low, high): part, id.
+
+    A group (node, root) of candidates is one task if it fits. A larger one is compared in the way
+    that reads fewer shingles: cut into parts, where every part meets itself and every other part
+    once, or key by key, so that texts meet only those they share a key with. Texts that have
+    little but a template in common form large groups with few shared keys; many copies with small
+    changes share nearly all.
+    """
+
+    def cut(members: DataFrame) -> DataFrame:
+        sizes = members.groupBy("root", "unit").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).cast("int").alias("parts"))
+        return members.join(sizes, ["root", "unit"])
+
+    def cost(members: DataFrame, name: str) -> DataFrame:
+        return members.groupBy("root").agg(F.sum(F.col("n_shingles") * F.col("parts")).alias(name))
+
+    whole = cut(groups.join(classes, groups["node"] == classes["id"]).select("root", F.lit(0).cast("long").alias("unit"), "id", "n_shingles"))
+    large = whole.where("parts > 1").select("root", "id", "n_shingles").checkpoint()
+    keyed = table_keys(classes.join(large.select("id"), "id")).checkpoint()
+    # Keys that the same texts share need only one task.
+    same = keyed.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"))
+    units = same.where("n > 1").groupBy("n", "x", "y").agg(F.min("key").alias("key")).select("key")
+    keyed = cut(keyed.join(units, "key").join(large, "id").select("root", F.col("key").alias("unit"), "id", "n_shingles"))
+    sparse = cost(keyed, "by_key").join(cost(whole.where("parts > 1"), "by_part"), "root").where("by_key < by_part").select("root").checkpoint()
+    members = whole.join(sparse, "root", "left_anti").unionByName(keyed.join(sparse, "root", "left_semi"))
+    members = members.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    meets = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(
+        F.least("part", p).alias("low"), F.greatest("part", p).alias("high")))
+    return members.select("root", "unit", "part", "id", F.explode(meets).alias("task")).select("root", "unit", "task.low", "task.high", "part", "id")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of rows of `docs` (doc_id, text) whose sets of `words`-word shingles are alike:
     100 * shared >= percent * all, directly or through others.
@@ -108,8 +150,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     null doc_id get null component_id and are kept. Rows that share a doc_id are one document for
     linking: what one of them is like, the others join.
 
-    Equal sets are one document from the start. Candidate groups too large for one task are cut
-    into parts, and each pair of parts is a task of its own.
+    Equal sets are one document from the start. `comparisons` says which texts meet in one task.
     """
     spark = docs.sparkSession
     ensure_shipped(spark)
@@ -136,36 +177,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     homes = owners.groupBy("doc_id").agg(F.min("id").alias("home"), F.max("id").alias("last")).checkpoint()
     several = owners.join(homes.where("home < last"), "doc_id").select(F.col("id").alias("a"), F.col("home").alias("b"))
 
-    # A table key can only be shared where both of its halves are.
-    halves = classes.select("id", F.posexplode("sketches").alias("slot", "value"))
-    shared = halves.groupBy("slot", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    halves = halves.join(shared, ["slot", "value"]).groupBy("id").agg(F.collect_list(F.struct("slot", "value")).alias("h"))
-    keys = halves.select("id", "h", F.explode(F.filter("h", lambda x: x["slot"] < SIDE)).alias("one"))
-    keys = keys.select("id", "one", F.explode(F.filter("h", lambda x: x["slot"] >= SIDE)).alias("two")).select("id", F.xxhash64("one", "two").alias("key"))
+    keys = table_keys(classes)
     hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").select("key", "hub")
     groups = connected_components(keys.join(hubs, "key").where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct())
-
-    members = groups.join(classes.select("id", "n_shingles"), F.col("node") == F.col("id")).select("id", "root", "n_shingles")
-    sizes = members.groupBy("root").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).cast("int").alias("parts"))
-    members = members.join(sizes, "root").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    # Every part meets itself and every other part of its group once.
-    meets = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(
-        F.least("part", p).alias("low"), F.greatest("part", p).alias("high")))
-    members = members.select(F.col("id"), "root", "part", F.explode(meets).alias("task"))
-    full = texts.join(members, texts["doc_id"] == members["id"]).select("root", "task.low", "task.high", "part", "id", "text")
-    full = full.repartition("root", "low", "high").sortWithinPartitions("root", "low", "high", "id")
+    members = comparisons(groups, classes)
+    full = texts.join(members, texts["doc_id"] == members["id"]).select("root", "unit", "low", "high", "part", "id", "text")
+    full = full.repartition("root", "unit", "low", "high").sortWithinPartitions("root", "unit", "low", "high", "id")
 
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def linked(task: tuple, sets: list, ids: list, parts: list) -> pa.RecordBatch:
-            other = np.array(parts) != task[1]
+            other = np.array(parts) != task[2]
             links = list(linked_roots(sets, np.array(ids), other, percent)) if len(sets) > 1 else []
             return pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
         now, sets, ids, parts = None, [], [], []
         for batch in batches:
-            tasks = list(zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True))
-            part, names = batch.column(3).to_pylist(), batch.column(4).to_pylist()
-            for start, end, data, offsets in text_slices(batch.column(5)):
+            tasks = list(zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True))
+            part, names = batch.column(4).to_pylist(), batch.column(5).to_pylist()
+            for start, end, data, offsets in text_slices(batch.column(6)):
                 found, first = shingle_sets(data, offsets, words)
                 for i in range(start, end):
                     if tasks[i] != now:

@@ -92,6 +92,21 @@ def test_pairs_just_at_the_threshold_are_found(spark):
     assert found.where("not kept and component_id = doc_id - 1").count() >= 998
 
 
+def test_texts_that_share_only_a_template_meet_key_by_key(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART_SHINGLES", 2000)
+    read = []
+    plan = near_duplicates.comparisons
+    monkeypatch.setattr(near_duplicates, "comparisons", lambda groups, classes: read.append(plan(groups, classes)) or read[-1])
+    template = [f"t{k}" for k in range(46)]
+    rows = [(i, " ".join(template + [f"w{i}x{k}" for k in range(54)])) for i in range(600)]  # 46 of 154 words are shared
+    rows += [(1000 + i, rows[i][1] + " more") for i in range(0, 600, 10)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=1, percent=80)
+    want = Counter((i, i % 1000, i < 1000) for i, _ in rows)
+    assert rows_of(found, "doc_id", "component_id", "kept") == want
+    met = read[0].where("unit <> 0").count()
+    assert 0 < met and read[0].count() < 660 * 660 * 100 / 2000  # fewer than parts against parts
+
+
 def test_rows_that_share_an_id_link_what_each_is_like(spark):
     rows = [(3, "a b c d e"), (5, "A b c d e"), (5, "f g h i j"), (7, "f g h i j"), (7, ""), (7, "f g h i j"), (8, "k l m"), (9, None), (None, "k l m")]
     found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=85)
