@@ -14,24 +14,42 @@ from lake_export.operators.tables import split_unwritable
 from lake_export.sources.filesystem import resolve
 
 
-def _run_batches(rows: DataFrame, checkpoint: str, done: str, handle) -> None:
+def is_written(folder: str) -> bool:
+    """Whether a table was written to ``folder`` to its end."""
+    from pyarrow import fs as pafs
+    files, path, _ = resolve(f"{folder}/_SUCCESS")
+    return files.get_file_info(path).type != pafs.FileType.NotFound
+
+
+def run_batches(rows: DataFrame, checkpoint: str, done: str, handle) -> None:
     """``handle(batch, batch_id)`` for each batch that has arrived and has no record below ``done`` yet.
 
     Spark repeats the batch it was in when it stopped, with the same rows and number. ``handle`` returns
     the record, which is written last: a batch that has one is never handled again.
     """
-    from pyarrow import fs as pafs
 
     def once(batch: DataFrame, batch_id: int) -> None:
         record = f"{done}/batch={batch_id}"
-        files, path, _ = resolve(f"{record}/_SUCCESS")
-        if files.get_file_info(path).type == pafs.FileType.NotFound:
+        if not is_written(record):
             handle(batch, batch_id).write.mode("overwrite").parquet(record)
 
     query = rows.writeStream.foreachBatch(once).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
+def store_partitions(spark: SparkSession, rows: DataFrame, attempt: str, by: str, key: str, bucket: str, store, transport,
+                     stamp: str, now=None) -> DataFrame:
+    """Archive every partition of ``rows`` and store it as ``<key>~<partition>~<stamp>.tar``: partition, archive_path, sha256,
+    bucket, object_key. Raises unless all are stored. Work files go below ``attempt``, a folder of this run."""
+    archives, _ = stage_and_archive(spark, rows, f"{attempt}/staging", f"{attempt}/archives", (by,), "all", stamp)
+    if archives.where("not ok").limit(1).count():
+        raise D.DeliveryError(f"some partitions could not be archived; see {attempt}/archives")
+    keyed = archives.select("partition", "archive_path", "sha256", F.lit(bucket).alias("bucket"),
+                            F.concat(F.lit(f"{key}~"), "partition", F.lit(f"~{stamp}.tar")).alias("object_key"))
+    D.upload_presigned(spark, keyed, transport, f"{attempt}/receipts", f"{attempt}/spool", store=store, now=now)
+    return keyed
+
+
 def export_stream(spark: SparkSession, rows: DataFrame, work: str, by: str, key: str, bucket: str, store, consumer, transport,
                   stamp: str, now=None) -> DataFrame:
     """Deliver what has arrived of a stream: one tar for each batch and partition, and a notice for each object.
@@ -50,12 +68,7 @@ def export_stream(spark: SparkSession, rows: DataFrame, work: str, by: str, key:
         schema = "partition string, bucket string, object_key string, sha256 string, http_status int"
         if writable.isEmpty():
             return spark.createDataFrame([], schema)
-        archives, _ = stage_and_archive(spark, writable, f"{attempt}/staging", f"{attempt}/archives", (by,), "all", stamp)
-        keyed = archives.where("ok").select("partition", "archive_path", "sha256", F.lit(bucket).alias("bucket"),
-                                            F.concat(F.lit(f"{key}~batch={batch_id:012d}~"), "partition", F.lit(f"~{stamp}.tar")).alias("object_key"))
-        if archives.where("not ok").limit(1).count():
-            raise D.DeliveryError(f"some partitions of batch {batch_id} could not be archived; see {attempt}/archives")
-        D.upload_presigned(spark, keyed, transport, f"{attempt}/receipts", f"{attempt}/spool", store=store, now=now)
+        keyed = store_partitions(spark, writable, attempt, by, f"{key}~batch={batch_id:012d}", bucket, store, transport, stamp, now)
         urls = D.presign_objects(keyed.select(F.lit(None).cast("long").alias("archive_id"), "bucket", "object_key"), store, now=now, methods=("GET",))
         notices = D.notify_deliveries(spark, urls, consumer, transport, f"{attempt}/notices")
         record = keyed.join(notices.select("object_key", "http_status"), "object_key", "left").select("partition", "bucket", "object_key", "sha256", "http_status")
@@ -63,7 +76,7 @@ def export_stream(spark: SparkSession, rows: DataFrame, work: str, by: str, key:
         files.delete_dir(staging)
         return record
 
-    _run_batches(rows, f"{work}/checkpoint", f"{work}/done", deliver)
+    run_batches(rows, f"{work}/checkpoint", f"{work}/done", deliver)
     return spark.read.parquet(f"{work}/done")
 
 
@@ -81,4 +94,4 @@ def upsert_stream(spark: SparkSession, rows: DataFrame, table: str, work: str, r
     def merge(batch: DataFrame, batch_id: int) -> DataFrame:
         return merge_updates(spark, table, batch, f"{work}/merges/{batch_id}-{uuid.uuid4().hex[:12]}", retire_dir, by, key, time_col)
 
-    _run_batches(rows, f"{work}/checkpoint", f"{work}/done", merge)
+    run_batches(rows, f"{work}/checkpoint", f"{work}/done", merge)

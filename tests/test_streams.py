@@ -13,8 +13,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lake_export.operators.archive import partition_value, read_archived_parquet
+from lake_export.operators.delivery import DeliveryError
 from lake_export.operators.tables import read_staged_table
-from lake_export.streaming import exports, keyed
+from lake_export.streaming import exports, hourly, keyed
 
 START = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -108,3 +109,63 @@ def test_upserts_keep_the_newest_version(spark, tmp_path):
     newest = {r[0]: r for r in sorted(rows, key=lambda r: r[3])}
     found = read_staged_table(spark, f"{tmp_path}/t", spark.createDataFrame([], ROSTER).schema).collect()
     assert sorted((r["id"], r["name"], r["age"]) for r in found) == sorted(r[:3] for r in newest.values())
+
+
+EVENTS = "event_id long, ts timestamp_ntz, value double"
+
+
+def stored_events(spark, done, store) -> Counter:
+    objects = done.select("partition", F.concat(F.lit(f"{store.root}/"), F.replace(F.url_encode(F.concat_ws("/", "bucket", "object_key")), F.lit("%7E"), F.lit("~"))).alias("archive_path"), F.lit(True).alias("ok"))
+    back = read_archived_parquet(objects, spark.createDataFrame([], EVENTS).schema)
+    return Counter(map(tuple, back.select("partition", "event_id", "ts", "value").collect()))
+
+
+def by_hour(events) -> Counter:
+    return Counter((f"hour={e[1]:%Y-%m-%d-%H}" if e[1] else "hour=__HIVE_DEFAULT_PARTITION__", *e) for e in set(events))
+
+
+def test_each_hour_is_stored_once_it_has_closed(spark, tmp_path):
+    store = FolderStore(f"{tmp_path}/store")
+
+    def run(close):
+        rows = spark.readStream.schema(EVENTS).parquet(f"{tmp_path}/in")
+        return hourly.archive_hours(spark, rows, f"{tmp_path}/work", "events", "b", STORE, store, "20260101000000", wait_minutes=30, close=close)
+
+    first = [(1, naive(0), 1.0), (1, naive(0), 1.0), (2, naive(59), None), (3, naive(70), 1.0), (4, None, 1.0), (4, None, 1.0)]
+    land(spark, tmp_path / "in", first, EVENTS)
+    assert run(False).count() == 0  # the first hour stays open until 01:30
+    second = [(5, naive(89), 1.0), (1, naive(0), 1.0), (6, naive(90), 1.0)]
+    land(spark, tmp_path / "in", second, EVENTS)
+    assert [r["partition"] for r in run(False).collect()] == ["hour=2026-01-01-00"]
+    before = {name: os.stat(f"{store.root}/{name}").st_mtime_ns for name in os.listdir(store.root)}
+    third = [(7, naive(5), 2.0), (2, naive(59), None), (1, naive(0), 3.0), (8, naive(300), 1.0)]  # late, repeated, same id
+    land(spark, tmp_path / "in", third, EVENTS)
+    done = run(True)
+    assert stored_events(spark, done, store) == by_hour(first + second + third)
+    assert Counter(r["partition"] for r in done.collect()) == Counter(
+        {"hour=2026-01-01-00": 2, "hour=2026-01-01-01": 1, "hour=2026-01-01-05": 1, "hour=__HIVE_DEFAULT_PARTITION__": 1})
+    assert all(os.stat(f"{store.root}/{name}").st_mtime_ns == time for name, time in before.items())
+    assert len(store.objects()) == done.count() == run(True).count()
+
+
+def test_stopped_hourly_archive_keeps_each_event_once(spark, tmp_path):
+    draw = random.Random(4)
+    store = FolderStore(f"{tmp_path}/store", refuses="hour=2026-01-01-02")
+    events = [(i % 50, None if i % 17 == 0 else naive(draw.randrange(400)), float(i % 3)) for i in range(80)]
+    events += events[:40]
+
+    def run():
+        rows = spark.readStream.schema(EVENTS).parquet(f"{tmp_path}/in")
+        return hourly.archive_hours(spark, rows, f"{tmp_path}/work", "events", "b", STORE, store, "20260101000000", wait_minutes=120)
+
+    land(spark, tmp_path / "in", events[:60], EVENTS)
+    with pytest.raises((StreamingQueryException, DeliveryError)):
+        run()
+    store.refuses = "end~hour=2026-01-01-05"  # stops while the last hours close
+    with pytest.raises(DeliveryError):
+        run()
+    land(spark, tmp_path / "in", events[60:], EVENTS)
+    store.refuses = ""
+    done = run()
+    assert stored_events(spark, done, store) == by_hour(events)
+    assert len(store.objects()) == done.count()
