@@ -186,3 +186,18 @@ def set_times(spark: SparkSession, root: str, times: DataFrame) -> None:
     for row in times.toLocalIterator():
         path = hadoop.Path(canonical(root), row["rel_path"])
         path.getFileSystem(conf).setTimes(path, int(row["seconds"]) * 1000, -1)
+
+
+def is_written(folder: str) -> bool:
+    """Whether a table was written to ``folder`` to its end."""
+    from pyarrow import fs as pafs
+    files, path, _ = resolve(f"{folder}/_SUCCESS")
+    return files.get_file_info(path).type != pafs.FileType.NotFound
+
+
+def numbered_folders(folder: str) -> list[int]:
+    """Numbers that the folders in ``folder`` are named for, as ``12`` or ``batch=12``."""
+    from pyarrow import fs as pafs
+    files, path, _ = resolve(folder)
+    found = files.get_file_info(pafs.FileSelector(path, allow_not_found=True))
+    return sorted(int(f.base_name.removeprefix("batch=")) for f in found if f.type == pafs.FileType.Directory)

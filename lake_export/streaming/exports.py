@@ -11,14 +11,7 @@ from lake_export.operators import delivery as D
 from lake_export.operators.merge import merge_updates
 from lake_export.operators.pipeline import stage_and_archive
 from lake_export.operators.tables import split_unwritable
-from lake_export.sources.filesystem import resolve
-
-
-def is_written(folder: str) -> bool:
-    """Whether a table was written to ``folder`` to its end."""
-    from pyarrow import fs as pafs
-    files, path, _ = resolve(f"{folder}/_SUCCESS")
-    return files.get_file_info(path).type != pafs.FileType.NotFound
+from lake_export.sources.filesystem import is_written, resolve
 
 
 def run_batches(rows: DataFrame, checkpoint: str, done: str, handle) -> None:

@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lake_export.sources.filesystem import resolve
-from lake_export.streaming.exports import is_written, run_batches, store_partitions
+from lake_export.sources.filesystem import is_written, numbered_folders, resolve
+from lake_export.streaming.exports import run_batches, store_partitions
 
 STORED = "partition string, bucket string, object_key string, sha256 string"
 
@@ -62,20 +62,12 @@ def archive_hours(spark: SparkSession, events: DataFrame, work: str, key: str, b
         send(rows, f"batch={batch_id:012d}-end").write.mode("overwrite").parquet(f"{work}/ended/batch={batch_id}")
 
     # An earlier run may have stopped while it closed the last hours; some of their objects are stored.
-    for batch_id in _numbers(f"{work}/ending"):
+    for batch_id in numbered_folders(f"{work}/ending"):
         if not is_written(f"{work}/ended/batch={batch_id}"):
             end(batch_id)
     run_batches(events.dropDuplicates(), f"{work}/checkpoint", f"{work}/done", batch)
-    last = max(_numbers(f"{work}/open"), default=None)
+    last = max(numbered_folders(f"{work}/open"), default=None)
     if close and last is not None and not is_written(f"{work}/ended/batch={last}"):
         end(last)
-    stored = [spark.read.schema(STORED).parquet(f"{work}/{kind}") for kind in ("done", "ended") if _numbers(f"{work}/{kind}")]
+    stored = [spark.read.schema(STORED).parquet(f"{work}/{kind}") for kind in ("done", "ended") if numbered_folders(f"{work}/{kind}")]
     return stored[0].unionByName(stored[-1]).distinct() if stored else spark.createDataFrame([], STORED)
-
-
-def _numbers(folder: str) -> list[int]:
-    """Batch numbers that the folders in ``folder`` are named for."""
-    from pyarrow import fs as pafs
-    files, path, _ = resolve(folder)
-    return [int(f.base_name.removeprefix("batch=")) for f in files.get_file_info(pafs.FileSelector(path, allow_not_found=True))
-            if f.type == pafs.FileType.Directory]

@@ -3,7 +3,9 @@
 Each job reads new Parquet files from ``landing_dir`` with a file stream,
 keeps its state in Spark's state store under ``checkpoint_dir`` (so a
 restart resumes from saved progress without counting anything twice), and
-writes the current result table to ``result_path`` on every micro-batch.
+writes the whole result to a folder of its own below ``result_path`` on every
+micro-batch. ``latest_result`` reads the newest complete one, so readers never
+find the table missing or half written.
 ``run_available`` processes what has arrived and stops, which is how a
 scheduled job runs; ``start`` keeps the query running.
 """
@@ -16,6 +18,7 @@ from pyspark.sql import types as T
 
 from lake_export.functions.times import is_2xx
 from lake_export.functions.tokens import parse_token_body
+from lake_export.sources.filesystem import is_written, numbered_folders
 
 
 def _stream(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int | None):
@@ -25,14 +28,24 @@ def _stream(spark: SparkSession, landing_dir: str, schema: T.StructType, files_p
     return reader.parquet(landing_dir)
 
 
-def _overwrite_sink(result_path: str):
+def _result_sink(result_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        # A batch that is repeated after a stop replaces only what it wrote itself.
+        if not is_written(f"{result_path}/{batch_id}"):
+            batch.write.mode("overwrite").parquet(f"{result_path}/{batch_id}")
     return write
 
 
+def latest_result(spark: SparkSession, result_path: str, schema: T.StructType) -> DataFrame:
+    """The newest result that was written to its end; no rows if there is none yet."""
+    for batch_id in reversed(numbered_folders(result_path)):
+        if is_written(f"{result_path}/{batch_id}"):
+            return spark.read.schema(schema).parquet(f"{result_path}/{batch_id}")
+    return spark.createDataFrame([], schema)
+
+
 def _run(query_df: DataFrame, checkpoint_dir: str, result_path: str, available_now: bool = True):
-    writer = (query_df.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(result_path))
+    writer = (query_df.writeStream.outputMode("complete").foreachBatch(_result_sink(result_path))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -82,13 +95,13 @@ def latest_token_plan(responses: DataFrame) -> DataFrame:
 
 def run_upload_status_hourly(spark: SparkSession, landing_dir: str, schema: T.StructType, checkpoint_dir: str,
                              result_path: str, files_per_batch: int | None = None) -> DataFrame:
-    q = _run(upload_status_plan(_stream(spark, landing_dir, schema, files_per_batch)), checkpoint_dir, result_path)
-    q.awaitTermination()
-    return spark.read.parquet(result_path)
+    report = upload_status_plan(_stream(spark, landing_dir, schema, files_per_batch))
+    _run(report, checkpoint_dir, result_path).awaitTermination()
+    return latest_result(spark, result_path, report.schema)
 
 
 def run_latest_valid_token(spark: SparkSession, landing_dir: str, schema: T.StructType, checkpoint_dir: str,
                            result_path: str, files_per_batch: int | None = None) -> DataFrame:
-    q = _run(latest_token_plan(_stream(spark, landing_dir, schema, files_per_batch)), checkpoint_dir, result_path)
-    q.awaitTermination()
-    return spark.read.parquet(result_path)
+    report = latest_token_plan(_stream(spark, landing_dir, schema, files_per_batch))
+    _run(report, checkpoint_dir, result_path).awaitTermination()
+    return latest_result(spark, result_path, report.schema)
