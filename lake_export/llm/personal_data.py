@@ -15,7 +15,6 @@ import itertools
 import re
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -40,7 +39,8 @@ LOOSE_NUMBER = re.compile(r"(?<![0-9])[+(]?[0-9](?:[ ().\-/]{0,3}[0-9]){6,22}(?!
 DATE = re.compile(r"(?:19|20)[0-9]{2}[-/.][0-9]{2}[-/.][0-9]{2}")
 SEPARATORS = ("-", ".", " ", "/")
 PRECISION = 0.98
-SAMPLE = 20000
+#: Thresholds that are tried between 0 and 1.
+STEPS = 10000
 SPAN = "struct<kind:int,start:int,end:int>"
 
 
@@ -135,12 +135,12 @@ def written(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
-def find_personal_data(docs: DataFrame, sample: int = SAMPLE, precision: float = PRECISION) -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = PRECISION) -> DataFrame:
     """Personal data in each row of `docs` (doc_id, text): doc_id, n_email, n_ip, n_card, n_phone (strict
     matches), base_sha256 (of the strict spans as kind:start:end, in code points, comma-joined),
     spans (all spans, written likewise) and n_added.
 
-    The trees learn from about `sample` examples. A span is added if it overlaps no strict span, has a possible
+    The trees learn from the examples of all rows; a quarter of the rows is held out. A span is added if it overlaps no strict span, has a possible
     value and scores above the lowest threshold at which `precision` of the held-out examples are
     right; where that can't be reached or learned, none is added. Null texts count as empty, repeated
     rows are rows of their own, an empty table gives no rows, and other columns are ignored.
@@ -168,8 +168,8 @@ def find_personal_data(docs: DataFrame, sample: int = SAMPLE, precision: float =
 
     found = docs.selectExpr("cast(doc_id as long) doc_id", "coalesce(text, '') text").mapInArrow(scan, schema)
     found = found.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    proposed = found.select("row", F.explode("loose").alias("c")).select("row", "c.*", array_to_vector("c.features").alias("x"))
-    chosen = _choose(proposed, sample, precision)
+    proposed = found.select("row", F.explode("loose").alias("c")).select("row", "c.*")
+    chosen = _choose(proposed, precision)
     if chosen is None:
         rows = found.withColumn("more", F.lit(None).cast(f"array<{SPAN}>"))
     else:
@@ -180,24 +180,27 @@ def find_personal_data(docs: DataFrame, sample: int = SAMPLE, precision: float =
         "doc_id", *counts, "base_sha256", written("every").alias("spans"), (F.size("every") - F.size("strict")).alias("n_added"))
 
 
-def _choose(proposed: DataFrame, sample: int, precision: float) -> DataFrame | None:
+def _choose(proposed: DataFrame, precision: float) -> DataFrame | None:
     """Spans to add to each row (row, more), or None if there is nothing to learn from."""
-    labelled = proposed.where("label is not null")
-    sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    # Examples that look the same are one row with their number.
+    looks = proposed.where("label is not null").groupBy("features", "label", (F.pmod(F.xxhash64("row"), F.lit(4)) == 0).alias("held")).agg(
+        F.count("*").alias("n")).checkpoint()
+    sizes = {r["label"]: r["n"] for r in looks.groupBy("label").agg(F.sum("n").alias("n")).collect()}
     if min(sizes.get(0.0, 0), sizes.get(1.0, 0)) < 20:
         return None
-    turn = F.pmod(F.xxhash64("row", "kind", "features"), F.lit(1 << 30)) / float(1 << 30)
-    # Both labels weigh the same in the sample.
-    drawn = labelled.where(turn < F.when(F.col("label") == 1, sample / 2 / sizes[1.0]).otherwise(sample / 2 / sizes[0.0]))
-    drawn = drawn.select("x", "label", (F.pmod(F.xxhash64("row"), F.lit(4)) == 0).alias("held")).coalesce(2).checkpoint()
-    model = GBTClassifier(featuresCol="x", labelCol="label", maxIter=10, maxDepth=3, seed=3).fit(drawn.where("not held"))
+    vector = array_to_vector("features").alias("x")
+    # Both labels weigh the same in all.
+    share = F.col("n") * (sum(sizes.values()) / 2) / F.when(F.col("label") == 1, sizes[1.0]).otherwise(sizes[0.0])
+    examples = looks.select(vector, "label", "held", share.alias("weight"))
+    model = GBTClassifier(featuresCol="x", labelCol="label", weightCol="weight", maxIter=10, maxDepth=3, seed=3).fit(examples.where("not held"))
     score = vector_to_array("probability")[1]
-    held = model.transform(drawn.where("held")).select(score.alias("p"), "label").toPandas().sort_values("p", ascending=False)
-    right = held["label"].cumsum() / np.arange(1, len(held) + 1)
-    good = held["p"][right >= precision]
+    held = model.transform(examples.where("held")).groupBy(F.floor(score * STEPS).alias("step")).agg(
+        F.sum("weight").alias("all"), F.sum(F.col("weight") * F.col("label")).alias("right")).toPandas().sort_values("step", ascending=False)
+    good = held["step"][held["right"].cumsum() >= precision * held["all"].cumsum()]
     if not len(good):
         return None
-    added = model.transform(proposed.where("label is null")).withColumn("p", score).where(F.col("p") >= max(0.5, float(good.min())))
+    loose = proposed.where("label is null").select("row", "kind", "start", "end", vector)
+    added = model.transform(loose).withColumn("p", score).where(F.col("p") >= max(0.5, float(good.min()) / STEPS))
     best = added.groupBy("row", "start", "end").agg(F.max_by("kind", "p").alias("kind"))
     return best.groupBy("row").agg(F.collect_list(F.struct(F.col("kind"), F.col("start"), F.col("end"))).alias("more"))
 

@@ -242,6 +242,21 @@ def test_personal_data_in_other_formats(spark):
     assert sum(found[i]["n_added"] for i, _ in rows) <= 4 and all(found[i]["n_phone"] == found[i]["n_card"] == found[i]["n_ip"] == 1 for i, _ in rows)
 
 
+def test_trees_learn_from_every_example(spark, monkeypatch):
+    # Made-up phone numbers: each row has fourteen examples, and one row in four is held out.
+    learned = []
+
+    def fit(self, examples):
+        learned.append(examples.agg({"weight": "sum"}).first()[0])
+        raise InterruptedError
+
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", fit)
+    rows = spark.range(20000).selectExpr("id doc_id", "concat('call +1 304 555-', 1000 + id % 9000, ' or +44 20 7946 ', 1000 + id % 9000) text")
+    with pytest.raises(InterruptedError):
+        personal_data.find_personal_data(rows)
+    assert 0.7 < learned[0] / (20000 * 14) < 0.8
+
+
 STRICT = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
 
 
