@@ -96,36 +96,18 @@ def match_notices(attempts: DataFrame, notifications: DataFrame, within_hours: i
     """An outer join of two streams: each successful upload with the first notice of its archive that was
     sent within ``within_hours`` after it, in whatever order and however late the two arrive.
 
-    An upload is given out at once, and again when an earlier matching notice arrives; the last row of an
+    An upload is given out at once, and again whenever something of its archive arrives; the last row of an
     attempt_id holds. ``latest_matches`` picks it. State holds the uploads and notice times of each archive.
     """
-    hours = within_hours * 3_600_000_000
-
-    def match(key, frames, state):
-        uploads, sent = (dict(zip(*state.get[:2])), set(state.get[2])) if state.exists else ({}, set())
-        before = dict(uploads), set(sent)
-        for frame in frames:
-            done = frame[frame["attempt_id"].notna()]
-            uploads.update(zip(done["attempt_id"].astype("int64").tolist(), done["at"].tolist()))
-            sent.update(frame.loc[frame["attempt_id"].isna(), "at"].tolist())
-        if (uploads, sent) == before:
-            return
-
-        def first(at, times):
-            return min((t for t in times if at <= t <= at + hours), default=None)
-
-        changed = [(a, at, first(at, sent)) for a, at in uploads.items() if a not in before[0] or first(at, sent) != first(at, before[1])]
-        state.update((list(uploads), list(uploads.values()), sorted(sent)))
-        if changed:
-            ids, at, told = zip(*changed)
-            stamp = lambda values: pd.to_datetime(pd.Series(values, dtype="Int64"), unit="us", utc=True).dt.tz_localize(None)
-            yield pd.DataFrame({"archive_id": key[0], "attempt_id": ids, "finished_at": stamp(at), "first_sent_at": stamp(told),
-                                "delay_s": [None if t is None else (t - a) / 1e6 for a, t in zip(at, told)], "in_time": [t is not None for t in told]})
-
-    both = attempts.where(is_2xx(F.col("http_status"))).select("archive_id", "attempt_id", F.unix_micros("finished_at").alias("at")).union(
-        notifications.select("archive_id", F.lit(None).cast("long"), F.unix_micros("sent_at")))
-    return both.groupBy("archive_id").applyInPandasWithState(
-        match, TOLD, "attempts array<long>, finished array<long>, sent array<long>", "update", GroupStateTimeout.NoTimeout)
+    upload = F.struct("attempt_id", "finished_at")
+    done = attempts.where(is_2xx(F.col("http_status"))).select("archive_id", upload.alias("upload"), F.lit(None).cast("timestamp").alias("sent_at"))
+    told = notifications.select("archive_id", F.lit(None).cast(done.schema["upload"].dataType).alias("upload"), "sent_at")
+    seen = done.union(told).groupBy("archive_id").agg(F.collect_set("upload").alias("uploads"), F.collect_set("sent_at").alias("sent"))
+    at, hours = F.col("upload.finished_at"), F.make_dt_interval(hours=F.lit(within_hours))
+    first = F.array_min(F.filter("sent", lambda t: (t >= at) & (t <= at + hours)))
+    found = seen.select("archive_id", "sent", F.explode("uploads").alias("upload")).select("archive_id", "upload.*", first.alias("first_sent_at"))
+    return found.withColumns({"delay_s": (F.unix_micros("first_sent_at") - F.unix_micros("finished_at")) / 1e6,
+                              "in_time": F.col("first_sent_at").isNotNull()})
 
 
 def latest_matches(found: DataFrame) -> DataFrame:

@@ -71,6 +71,15 @@ def test_uploads_meet_their_first_notice_in_any_order(spark, tmp_path):
     assert got == want
 
 
+def test_matching_runs_in_spark_alone(spark, tmp_path):
+    uploads = "attempt_id long, archive_id long, http_status int, finished_at timestamp"
+    streams = []
+    for name, schema in (("up", uploads), ("told", "archive_id long, sent_at timestamp")):
+        land(spark, tmp_path / name, [], schema)
+        streams.append(spark.readStream.schema(schema).parquet(f"{tmp_path}/{name}"))
+    assert "Pandas" not in keyed.match_notices(*streams)._jdf.queryExecution().analyzed().toString()
+
+
 ROSTER = "id long, name string, age int, updated_at timestamp"
 
 
