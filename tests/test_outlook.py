@@ -47,3 +47,15 @@ def test_forecast_repeats_the_week(spark):
     assert [r.forecast_bytes for r in found] == [0 if r.day.weekday() == 3 else r.day.weekday() * 100 for r in found]
     assert all(r.high_bytes == r.forecast_bytes for r in found)
     assert forecast_daily_bytes(log.limit(0)).count() == 0
+
+
+def test_size_outliers_never_bring_a_root_together(spark):
+    from lake_export.operators.keys import archive_size_outliers
+    log = spark.range(1000).selectExpr("id archive_id", "'file:/r' root", "if(id = 7, 90000, 1000 + id % 10) archive_bytes")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = archive_size_outliers(log)
+        assert [r["archive_id"] for r in found.collect()] == [7]
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
