@@ -33,6 +33,16 @@ def results(spark: SparkSession, result_path: str, schema: T.StructType | str) -
     return spark.read.schema(schema).option("basePath", result_path).parquet(f"{result_path}/batch=*")
 
 
+#: Calling Python for each key costs far more than the key's few rows, so keys share calls and state. The number
+#: must stay as it is for as long as a checkpoint is used.
+GROUPS = 1024
+
+
+def dealt(rows: DataFrame, key: str):
+    """``rows`` in ``GROUPS`` groups, with all rows of a key in one."""
+    return rows.withColumn("_group", F.pmod(F.xxhash64(key), F.lit(GROUPS))).groupBy("_group")
+
+
 FIRST_ACCEPTED = "archive_id long, notice_id long, sent_at timestamp, n_before long"
 
 
@@ -73,20 +83,22 @@ def own_object_keys(archive_log: DataFrame, strip_prefix: str = "file:/") -> Dat
     rejected. Archives arrive in order of logged_at, equal times together. State holds each key's paths, the owner first.
     """
 
-    def claim(key, frames, state):
-        paths = list(state.get[0]) if state.exists else []
-        firsts = [f.sort_values(["logged_at", "archive_id"]).drop_duplicates("archive_path") for f in frames]
-        rows = pd.concat(firsts).sort_values(["logged_at", "archive_id"]).drop_duplicates("archive_path")
-        rows = rows[~rows["archive_path"].isin(paths)]
-        if rows.empty:
-            return
-        owner = paths[0] if paths else rows["archive_path"].iloc[0]
-        state.update(([*paths, *rows["archive_path"]],))
-        yield pd.DataFrame({"archive_path": rows["archive_path"], "object_key": key[0], "first_archive_id": rows["archive_id"],
-                            "accepted": rows["archive_path"] == owner})
+    def claim(_, frames, state):
+        keys, paths = map(list, state.get) if state.exists else ([], [])
+        known, owners, new = set(paths), {}, {}
+        for key, path in zip(keys, paths):
+            owners.setdefault(key, path)
+        for f in frames:
+            for path, *logged in zip(*(f[c].tolist() for c in ("archive_path", "logged_at", "archive_id", "object_key"))):
+                if path not in known and (path not in new or logged < new[path]):
+                    new[path] = logged
+        if new:
+            found = [(path, key, first, owners.setdefault(key, path) == path) for path, (_, first, key) in sorted(new.items(), key=lambda x: x[1])]
+            state.update(([*keys, *(x[1] for x in found)], [*paths, *(x[0] for x in found)]))
+            yield pd.DataFrame(found, columns=["archive_path", "object_key", "first_archive_id", "accepted"])
 
     rows = archive_log.select("archive_path", "archive_id", "logged_at", P.object_key(F.col("archive_path"), strip_prefix).alias("object_key"))
-    return rows.groupBy("object_key").applyInPandasWithState(claim, KEY_OWNERS, "paths array<string>", "append", GroupStateTimeout.NoTimeout)
+    return dealt(rows, "object_key").applyInPandasWithState(claim, KEY_OWNERS, "keys array<string>, paths array<string>", "append", GroupStateTimeout.NoTimeout)
 
 
 TOLD = "archive_id long, attempt_id long, finished_at timestamp, first_sent_at timestamp, delay_s double, in_time boolean"

@@ -54,6 +54,16 @@ def test_first_path_owns_its_key(spark, tmp_path):
     assert got == Counter([("file:/a/b/c", "a~b~c", 1, True), ("file:/a/b~c", "a~b~c", 2, False), ("file:/x", "x", 3, True), ("file:/a~b/c", "a~b~c", 4, False)])
 
 
+def test_paths_share_calls_and_state(spark, tmp_path):
+    schema = "archive_id long, archive_path string, logged_at timestamp"
+    rows = spark.range(4000).selectExpr("id archive_id", "concat('file:/a/', id div 2, if(id % 2 = 0, '/b', '~b')) archive_path", "timestamp_seconds(id) logged_at")
+    rows.write.parquet(f"{tmp_path}/in")
+    keyed.append_results(keyed.own_object_keys(spark.readStream.schema(schema).parquet(f"{tmp_path}/in")), f"{tmp_path}/state", f"{tmp_path}/out")
+    got = keyed.results(spark, f"{tmp_path}/out", keyed.KEY_OWNERS)
+    assert got.count() == 4000 and got.where("accepted = (first_archive_id % 2 = 0)").count() == 4000
+    assert spark.read.format("statestore").load(f"{tmp_path}/state").count() <= keyed.GROUPS
+
+
 def test_uploads_meet_their_first_notice_in_any_order(spark, tmp_path):
     draw = random.Random(2)
     uploads = [(i, i // 3, draw.choice([200, 200, 500]), at(draw.randrange(4000))) for i in range(60)]
