@@ -53,24 +53,32 @@ def first_accepted_notices(notifications: DataFrame) -> DataFrame:
     notices until one is accepted, then only that it is settled.
     """
 
-    def settle(key, frames, state):
-        settled, seen = state.get if state.exists else (False, [])
-        rows = pd.concat(frames)
-        if settled:
-            return
-        rows = rows[~rows["notice_id"].isin(seen)].drop_duplicates("notice_id").sort_values(["sent_at", "notice_id"])
-        accepted = rows[rows["accepted"]]
-        if accepted.empty:
-            state.update((False, [*seen, *map(int, rows["notice_id"])]))
-            return
-        first = accepted.iloc[0]
-        state.update((True, []))
-        yield pd.DataFrame({"archive_id": [key[0]], "notice_id": [first["notice_id"]], "sent_at": [first["sent_at"]],
-                            "n_before": [len(seen) + int((rows["sent_at"] < first["sent_at"]).sum())]})
-
-    rows = notifications.select("archive_id", "notice_id", "sent_at", F.coalesce(is_2xx(F.col("http_status")), F.lit(False)).alias("accepted"))
-    return rows.groupBy("archive_id").applyInPandasWithState(
-        settle, FIRST_ACCEPTED, "settled boolean, seen array<long>", "append", GroupStateTimeout.NoTimeout)
+    def settle(_, frames, state):
+        settled, waiting, notices = map(list, state.get) if state.exists else ([], [], [])
+        done, seen, new, found = set(settled), {}, {}, []
+        for archive, notice in zip(waiting, notices):
+            seen.setdefault(archive, set()).add(notice)
+        for f in frames:
+            for archive, notice, *sent in zip(*(f[c].tolist() for c in ("archive_id", "notice_id", "sent_at", "accepted"))):
+                if archive not in done and notice not in seen.get(archive, ()):
+                    new.setdefault(archive, {}).setdefault(notice, sent)
+        for archive, sent in new.items():
+            accepted = [(at, notice) for notice, (at, ok) in sent.items() if ok]
+            if accepted:
+                at, notice = min(accepted)
+                found.append((archive and int(archive), notice, at, len(seen.pop(archive, ())) + sum(other < at for other, _ in sent.values())))
+                settled.append(archive)
+            else:
+                seen.setdefault(archive, set()).update(sent)
+        if new:
+            pairs = [(archive, notice) for archive, ids in seen.items() for notice in ids]
+            state.update((settled, [a for a, _ in pairs], [n for _, n in pairs]))
+        if found:
+            yield pd.DataFrame(found, columns=["archive_id", "notice_id", "sent_at", "n_before"]).astype({"archive_id": "Int64"})
+
+    rows = notifications.select(F.col("archive_id").cast("string"), "notice_id", "sent_at", F.coalesce(is_2xx(F.col("http_status")), F.lit(False)).alias("accepted"))
+    return dealt(rows, "archive_id").applyInPandasWithState(
+        settle, FIRST_ACCEPTED, "settled array<string>, waiting array<string>, notices array<long>", "append", GroupStateTimeout.NoTimeout)
 
 
 KEY_OWNERS = "archive_path string, object_key string, first_archive_id long, accepted boolean"

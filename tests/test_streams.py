@@ -44,6 +44,16 @@ def test_first_accepted_notice_is_given_out_once(spark, tmp_path):
     assert {(k[0], k[1], k[3]) for k in got} == {(8, 2, 0), (7, 3, 1), (9, 9, 1)} and set(got.values()) == {1}
 
 
+def test_archives_share_calls_and_state(spark, tmp_path):
+    schema = "notice_id long, archive_id long, sent_at timestamp, http_status int"
+    rows = spark.range(6000).selectExpr("id notice_id", "id % 2000 archive_id", "timestamp_seconds(id) sent_at", "if(id < 2000, 500, 200) http_status")
+    rows.write.parquet(f"{tmp_path}/in")
+    keyed.append_results(keyed.first_accepted_notices(spark.readStream.schema(schema).parquet(f"{tmp_path}/in")), f"{tmp_path}/state", f"{tmp_path}/out")
+    got = keyed.results(spark, f"{tmp_path}/out", keyed.FIRST_ACCEPTED)
+    assert got.count() == 2000 and got.where("notice_id = archive_id + 2000 and n_before = 1").count() == 2000
+    assert spark.read.format("statestore").load(f"{tmp_path}/state").count() <= keyed.GROUPS
+
+
 def test_first_path_owns_its_key(spark, tmp_path):
     schema = "archive_id long, archive_path string, logged_at timestamp"
     parts = [[(2, "file:/a/b~c", at(1)), (1, "file:/a/b/c", at(1)), (3, "file:/x", at(2))], [(4, "file:/a~b/c", at(3)), (5, "file:/a/b/c", at(4)), (6, "file:/x", at(5))]]
