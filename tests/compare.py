@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["roster", "fs_entries", "file_blobs", "archive_log", "upload_attempts", "token_responses",
-          "notifications", "bucket_inventory", "orders", "documents", "nation", "customer", "lineitem"]
+          "notifications", "bucket_inventory", "orders", "documents", "nation", "customer", "lineitem", "events"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
