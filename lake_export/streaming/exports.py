@@ -7,11 +7,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lake_export.functions import paths as P
+from lake_export.operators import archive as A
 from lake_export.operators import delivery as D
 from lake_export.operators.merge import merge_updates
-from lake_export.operators.pipeline import stage_and_archive
-from lake_export.operators.tables import split_unwritable
-from lake_export.sources.filesystem import is_written, resolve
+from lake_export.operators.tables import split_unwritable, write_small_partitions
+from lake_export.sources.filesystem import canonical, is_written, resolve
 
 
 def run_batches(rows: DataFrame, checkpoint: str, done: str, handle) -> None:
@@ -34,7 +35,11 @@ def store_partitions(spark: SparkSession, rows: DataFrame, attempt: str, by: str
                      stamp: str, now=None) -> DataFrame:
     """Archive every partition of ``rows`` and store it as ``<key>~<partition>~<stamp>.tar``: partition, archive_path, sha256,
     bucket, object_key. Raises unless all are stored. Work files go below ``attempt``, a folder of this run."""
-    archives, _ = stage_and_archive(spark, rows, f"{attempt}/staging", f"{attempt}/archives", (by,), "all", stamp)
+    root = canonical(f"{attempt}/staging")
+    files = write_small_partitions(spark, rows, root, by, f"{attempt}/files").withColumn("root", F.lit(root))
+    targets = A.archive_targets(files.select("root", "partition").distinct(), stamp)
+    members = files.select("root", "partition", P.last_segment(F.col("path")).alias("member"), "path")
+    archives = A.write_archives(spark, targets, members, stamp, f"{attempt}/archives")
     if archives.where("not ok").limit(1).count():
         raise D.DeliveryError(f"some partitions could not be archived; see {attempt}/archives")
     keyed = archives.select("partition", "archive_path", "sha256", F.lit(bucket).alias("bucket"),

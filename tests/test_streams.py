@@ -198,3 +198,15 @@ def test_stopped_hourly_archive_keeps_each_event_once(spark, tmp_path):
     done = run()
     assert stored_events(spark, done, store) == by_hour(events)
     assert len(store.objects()) == done.count()
+
+
+def test_a_partition_takes_one_file_and_its_tar(spark, tmp_path):
+    store = FolderStore(f"{tmp_path}/store")
+    names = [None, "", "a b", "a/b%", "é=1", *map(str, range(30))]
+    rows = spark.createDataFrame([(i, names[i % len(names)]) for i in range(2 * len(names))], "id long, name string").repartition(4)
+    done = exports.store_partitions(spark, rows, f"{tmp_path}/run", "name", "k", "b", STORE, store, "20260101000000")
+    staged = {folder: sorted(os.listdir(f"{tmp_path}/run/staging/{folder}")) for folder in os.listdir(f"{tmp_path}/run/staging")}
+    assert len(staged) == len(names) - 1 and all([f.split(".")[-1] for f in files] == ["tar", "parquet"] for files in staged.values())
+    back = read_archived_parquet(done.withColumn("ok", F.lit(True)), spark.createDataFrame([], "id long").schema)
+    got = Counter((r["id"], r["name"]) for r in back.select("id", partition_value(F.col("partition")).alias("name")).collect())
+    assert got == Counter((i, names[i % len(names)] or None) for i in range(2 * len(names)))
