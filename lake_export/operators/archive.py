@@ -32,6 +32,8 @@ from pyspark.sql import types as T
 from lake_export.functions import paths as P
 
 COPY_CHUNK = 1 << 20
+#: Rows of an archived table that are in memory at a time.
+READ_ROWS = 8192
 
 ARCHIVE_SCHEMA = T.StructType([
     T.StructField("root", T.StringType()),
@@ -384,8 +386,9 @@ def _parquet_in_tar_reader(arrow_schema_bytes: bytes, columns: list[str], below:
                             if not m.isfile() or not m.name.endswith(".parquet") or not m.name.startswith(below):
                                 continue
                             f = tar.extractfile(m)
-                            pf = pq.ParquetFile(f)
-                            for rb in pf.iter_batches(columns=[c for c in columns if c in pf.schema_arrow.names]):
+                            # Without a buffer size, a whole column of a row group is read at once.
+                            pf = pq.ParquetFile(f, buffer_size=COPY_CHUNK)
+                            for rb in pf.iter_batches(READ_ROWS, columns=[c for c in columns if c in pf.schema_arrow.names]):
                                 arrays = []
                                 for fld in data_fields:
                                     if fld.name in rb.schema.names:

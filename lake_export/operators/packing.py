@@ -36,7 +36,7 @@ def _cut(limit: int, root: str):
                 target_fs.create_dir(posixpath.dirname(posixpath.join(target, member)), recursive=True)
                 done = []
                 with filesystem.open_input_file(inner) as raw:
-                    file = pq.ParquetFile(raw, coerce_int96_timestamp_unit="us")
+                    file = pq.ParquetFile(raw, buffer_size=A.COPY_CHUNK, coerce_int96_timestamp_unit="us")
                     int96 = any(file.schema.column(i).physical_type == "INT96" for i in range(len(file.schema)))
                     rows = max(1, file.metadata.num_rows * limit // size)
                     for found in file.iter_batches(batch_size=rows):

@@ -107,6 +107,27 @@ def test_damaged_parquet_member_raises(spark, tmp_path):
         A.read_archived_parquet(archives, T.StructType([T.StructField("id", T.LongType())])).collect()
 
 
+def test_rows_are_read_from_archives_piece_by_piece(tmp_path, monkeypatch):
+    import random
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from lake_export.operators import archive as A
+    draw = random.Random(1)
+    table = pa.table({"text": [draw.randbytes(64).hex() for _ in range(60_000)]})
+    pq.write_table(table, tmp_path / "part-0.parquet", row_group_size=len(table), use_dictionary=False, compression="none")
+    with tarfile.open(tmp_path / "a.tar", "w") as tar:
+        tar.add(tmp_path / "part-0.parquet", "part-0.parquet")
+    sizes, read = [], tarfile.ExFileObject.read
+    monkeypatch.setattr(tarfile.ExFileObject, "read", lambda file, size=-1: sizes.append(size) or read(file, size))
+    schema = pa.schema([("text", pa.string()), ("archive_path", pa.string()), ("partition", pa.string())])
+    archives = pa.RecordBatch.from_pydict({"archive_path": [f"{tmp_path}/a.tar"], "partition": ["p=1"]})
+    rows = list(A._parquet_in_tar_reader(schema.serialize().to_pybytes(), ["text"], "")([archives]))
+    assert pa.Table.from_batches(rows).column("text").to_pylist() == table.column("text").to_pylist()
+    assert sizes and max(sizes) <= 2 * A.COPY_CHUNK < table.nbytes and max(len(r) for r in rows) <= 10_000
+
+
 def test_unwritable_rows_are_kept_in_the_quarantine(spark, tmp_path):
     from lake_export.operators.pipeline import stage_and_archive
     rows = spark.createDataFrame([(1, "a"), (2, "é" * 200)], "id long, name string")
