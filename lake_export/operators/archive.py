@@ -10,7 +10,8 @@ Tars are deterministic: members in name order, mode 0644, owner 0, and the
 run stamp as their time, so a retried task writes the same bytes. Each task
 writes to ``_attempt-<run>-<id>.tar`` beside the target and renames it at the
 end, so a failed or retried task never leaves a partial archive under the
-final name; what killed tasks of the run left is deleted once all are done. A partition with a member that cannot be read gets no archive
+final name; what killed tasks of the run left is deleted once all are done. An archive with very
+many members is packed in pieces by many tasks, and one task puts the pieces together. A partition with a member that cannot be read gets no archive
 and an error row instead.
 
 Side effects run exactly once: the writer's result rows are written to a
@@ -34,6 +35,8 @@ from lake_export.functions import paths as P
 COPY_CHUNK = 1 << 20
 #: Rows of an archived table that are in memory at a time.
 READ_ROWS = 8192
+#: Archives with more members than this are packed and read by several tasks.
+ALONE = 10_000
 
 ARCHIVE_SCHEMA = T.StructType([
     T.StructField("root", T.StringType()),
@@ -46,6 +49,16 @@ ARCHIVE_SCHEMA = T.StructType([
     T.StructField("ok", T.BooleanType()),
     T.StructField("error", T.StringType()),
     T.StructField("error_path", T.StringType()),
+    # Where pieces of an archive start that can be read by themselves; null for one piece.
+    T.StructField("starts", T.ArrayType(T.LongType())),
+])
+
+#: A piece of an archive: its file, the first member in it, and its bytes without the end of the tar.
+PIECE_SCHEMA = T.StructType([
+    *ARCHIVE_SCHEMA.fields,
+    T.StructField("piece", T.StringType()),
+    T.StructField("first", T.StringType()),
+    T.StructField("body", T.LongType()),
 ])
 
 MEMBER_SCHEMA = T.StructType([
@@ -113,8 +126,16 @@ class _CountingHash:
         pass
 
 
-def _tar_writer(stamp_time: int, run_id: str):
-    """Task body: stream sorted member rows into one tar per archive_path."""
+def _archive_arrow_schema():
+    from pyspark.sql.pandas.types import to_arrow_schema
+    return to_arrow_schema(ARCHIVE_SCHEMA)
+
+
+def _tar_writer(stamp_time: int, run_id: str, pieces: str | None = None):
+    """Task body: stream sorted member rows into one tar per archive_path.
+
+    With a folder for ``pieces``, the tar goes there under a name of its own.
+    """
     import tarfile
 
     import pyarrow as pa
@@ -123,6 +144,10 @@ def _tar_writer(stamp_time: int, run_id: str):
 
     from lake_export.sources.filesystem import resolve
 
+    schema = _archive_arrow_schema()
+    if pieces:
+        schema = schema.append(pa.field("piece", pa.string())).append(pa.field("first", pa.string())).append(pa.field("body", pa.int64()))
+
     def run(batches):
         ctx = TaskContext.get()
         attempt = ctx.taskAttemptId() if ctx else 0
@@ -130,7 +155,8 @@ def _tar_writer(stamp_time: int, run_id: str):
         state = {}
 
         def start(root, partition, archive_path):
-            filesystem, path, _ = resolve(archive_path)
+            piece = f"{pieces}/{uuid.uuid4().hex}.tar" if pieces else None
+            filesystem, path, _ = resolve(piece or archive_path)
             parent = posixpath.dirname(path)
             filesystem.create_dir(parent, recursive=True)
             tmp = posixpath.join(parent, f"_attempt-{run_id}-{attempt}.tar")
@@ -138,12 +164,14 @@ def _tar_writer(stamp_time: int, run_id: str):
             sink = _CountingHash(raw)
             tar = tarfile.open(fileobj=sink, mode="w", format=tarfile.GNU_FORMAT, encoding="utf-8")
             state.update(root=root, partition=partition, archive_path=archive_path, fs=filesystem, final=path,
-                         tmp=tmp, raw=raw, sink=sink, tar=tar, n=0, payload=0, last=None, error=None, error_path=None)
+                         tmp=tmp, raw=raw, sink=sink, tar=tar, n=0, payload=0, last=None, error=None, error_path=None,
+                         piece=piece, first=None)
 
         def add(member, src_path, source):
             if state["error"] is not None or state["last"] == member:
                 return
             state["last"] = member
+            state["first"] = state["first"] or member
             info = tarfile.TarInfo(member)
             info.mode = 0o644
             info.mtime = stamp_time
@@ -157,6 +185,7 @@ def _tar_writer(stamp_time: int, run_id: str):
                 info.size = int(finfo.size)
                 with src_fs.open_input_stream(sp) as src:
                     state["tar"].addfile(info, src)
+                state["tar"].members.clear()
             except (OSError, tarfile.TarError) as exc:
                 state["error"] = f"{type(exc).__name__}: {exc}"
                 state["error_path"] = src_path
@@ -169,7 +198,7 @@ def _tar_writer(stamp_time: int, run_id: str):
                 return
             s = dict(state)
             state.clear()
-            ok = s["error"] is None
+            ok, body = s["error"] is None, s["tar"].offset
             try:
                 s["tar"].close()
             except (OSError, tarfile.TarError) as exc:
@@ -182,21 +211,14 @@ def _tar_writer(stamp_time: int, run_id: str):
             out_rows.append((s["root"], s["partition"], s["archive_path"],
                              s["n"] if ok else None, s["payload"] if ok else None,
                              s["sink"].size if ok else None, s["sink"].digest.hexdigest() if ok else None,
-                             ok, s["error"], s["error_path"]))
+                             ok, s["error"], s["error_path"], None, *((s["piece"], s["first"], body) if pieces else ())))
 
         def flush_rows():
             if not out_rows:
                 return None
             cols = list(zip(*out_rows))
             out_rows.clear()
-            return pa.RecordBatch.from_arrays(
-                [pa.array(cols[0], pa.string()), pa.array(cols[1], pa.string()), pa.array(cols[2], pa.string()),
-                 pa.array(cols[3], pa.int64()), pa.array(cols[4], pa.int64()), pa.array(cols[5], pa.int64()),
-                 pa.array(cols[6], pa.string()), pa.array(cols[7], pa.bool_()), pa.array(cols[8], pa.string()),
-                 pa.array(cols[9], pa.string())],
-                schema=pa.schema([(f.name, t) for f, t in zip(ARCHIVE_SCHEMA.fields, [
-                    pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string(),
-                    pa.bool_(), pa.string(), pa.string()])]))
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(cols, schema)], schema=schema)
 
         for batch in batches:
             d = batch.to_pydict()
@@ -218,6 +240,59 @@ def _tar_writer(stamp_time: int, run_id: str):
     return run
 
 
+def _join_pieces(run_id: str):
+    """Task body: put the pieces of each archive together, in order."""
+
+    def run(batches):
+        import tarfile
+
+        import pyarrow as pa
+        from pyspark import TaskContext
+
+        from lake_export.sources.filesystem import resolve
+
+        for batch in batches:
+            done = []
+            for row in batch.to_pylist():
+                pieces = row.pop("pieces")
+                failed = next((p for p in pieces if not p["ok"]), None)
+                if failed:
+                    done.append(row | {"ok": False, "error": failed["error"], "error_path": failed["error_path"]})
+                else:
+                    filesystem, path, _ = resolve(row["archive_path"])
+                    parent, starts = posixpath.dirname(path), []
+                    filesystem.create_dir(parent, recursive=True)
+                    tmp = posixpath.join(parent, f"_attempt-{run_id}-{TaskContext.get().taskAttemptId()}.tar")
+                    with filesystem.open_output_stream(tmp) as raw:
+                        sink = _CountingHash(raw)
+                        for p in pieces:
+                            starts.append(sink.size)
+                            source, inner, _ = resolve(p["piece"])
+                            with source.open_input_stream(inner) as piece:
+                                tarfile.copyfileobj(piece, sink, p["body"], bufsize=COPY_CHUNK)
+                        # A tar ends with two empty blocks and fills its last record.
+                        size = sink.size + 2 * tarfile.BLOCKSIZE
+                        sink.write(bytes(size + -size % tarfile.RECORDSIZE - sink.size))
+                    filesystem.move(tmp, path)
+                    done.append(row | {"ok": True, "n_members": sum(p["n_members"] for p in pieces), "payload_bytes": sum(p["payload_bytes"] for p in pieces),
+                                       "archive_bytes": sink.size, "sha256": sink.digest.hexdigest(), "starts": starts})
+            yield pa.RecordBatch.from_pylist(done, _archive_arrow_schema())
+    return run
+
+
+def _delete_pieces(batches):
+    """Task body: delete the files of pieces; returns their paths."""
+    from lake_export.sources.filesystem import resolve
+    for batch in batches:
+        for piece in batch.column("piece").to_pylist():
+            filesystem, path, _ = resolve(piece)
+            try:
+                filesystem.delete_file(path)
+            except FileNotFoundError:
+                pass  # This task ran before.
+        yield batch
+
+
 def _delete_attempts(run_id: str):
     """Task body: delete the run's unfinished archives in each directory."""
 
@@ -256,9 +331,10 @@ def write_archives(spark: SparkSession, targets: DataFrame, members: DataFrame,
     partition, member, path. ``content``: optional (path, content) table of
     file bytes; each task writes its part of it to files below
     ``<results_path>_content``, so only paths are shuffled. Without it, bytes are
-    read from ``path``. A member that is listed repeatedly is stored once.
+    read from ``path``. A member that is listed repeatedly is stored once. The members are kept
+    in ``<results_path>_members``.
     """
-    from lake_export.session import ensure_shipped, spread
+    from lake_export.session import ensure_shipped, shuffle_tasks, spread
     from lake_export.sources.filesystem import canonical, write_files
     ensure_shipped(spark)
     run_id = uuid.uuid4().hex[:12]
@@ -269,29 +345,54 @@ def write_archives(spark: SparkSession, targets: DataFrame, members: DataFrame,
         source = F.concat(F.lit(f"{stored}/files/"), F.sha2("path", 256))
     m = members.select("root", "partition", "member", "path", source.alias("source"))
     rows = targets.select("root", "partition", "archive_path").join(m, ["root", "partition"], "left")
-    ordered = spread(rows, "archive_path").sortWithinPartitions("archive_path", "member")
-    written = ordered.mapInArrow(_tar_writer(stamp_epoch(stamp), run_id), ARCHIVE_SCHEMA)
+    rows.write.mode("errorifexists").parquet(f"{results_path}_members")
+    rows = spark.read.parquet(f"{results_path}_members")
+    large = rows.groupBy("archive_path").count().where(F.col("count") > ALONE).select("archive_path")
+    ordered = spread(rows.join(large, "archive_path", "left_anti"), "archive_path").sortWithinPartitions("archive_path", "member")
+    written = ordered.select(*rows.columns).mapInArrow(_tar_writer(stamp_epoch(stamp), run_id), ARCHIVE_SCHEMA)
+    pieces = None
+    if not large.isEmpty():
+        folder = f"{canonical(results_path)}_pieces"
+        dealt = rows.join(large, "archive_path", "left_semi").select(*rows.columns).repartitionByRange(
+            shuffle_tasks(spark), "archive_path", "member").sortWithinPartitions("archive_path", "member")
+        dealt.mapInArrow(_tar_writer(stamp_epoch(stamp), run_id, f"{folder}/files"), PIECE_SCHEMA).write.parquet(f"{folder}/written")
+        pieces = spark.read.parquet(f"{folder}/written")
+        # An archive has at most one piece for each task.
+        whole = pieces.groupBy("root", "partition", "archive_path").agg(F.sort_array(F.collect_list(F.struct(
+            "first", "piece", "body", "n_members", "payload_bytes", "ok", "error", "error_path"))).alias("pieces"))
+        written = written.unionByName(spread(whole, "archive_path").mapInArrow(_join_pieces(run_id), ARCHIVE_SCHEMA))
     written.write.mode("errorifexists").parquet(results_path)
     archives = spark.read.parquet(results_path)
     delete_attempts(archives, run_id)
+    if pieces is not None:
+        spread(pieces.where("ok").select("piece")).mapInArrow(_delete_pieces, "piece string").count()
     return archives
 
 
 def _tar_member_reader(batches):
-    """Task body: one row per regular member of each tar, with size and SHA-256."""
+    """Task body: one row per regular member of each part of a tar, with size and SHA-256."""
     import tarfile
 
     import pyarrow as pa
 
     from lake_export.sources.filesystem import resolve
 
+    def batch_of(rows):
+        cols = list(zip(*rows)) if rows else [()] * 4
+        return pa.RecordBatch.from_arrays(
+            [pa.array(cols[0], pa.string()), pa.array(cols[1], pa.string()),
+             pa.array(cols[2], pa.int64()), pa.array(cols[3], pa.string())],
+            names=["archive_path", "member", "length", "sha256"])
+
     for batch in batches:
-        for ap in batch.column("archive_path").to_pylist():
-            rows = []
+        rows = []
+        for ap, start, end in zip(*(batch.column(c).to_pylist() for c in ("archive_path", "start", "end"))):
             filesystem, path, _ = resolve(ap)
-            with filesystem.open_input_stream(path) as raw:
-                with tarfile.open(fileobj=raw, mode="r|", encoding="utf-8") as tar:
-                    for m in tar:
+            with filesystem.open_input_file(path) as raw:
+                raw.seek(start)
+                with tarfile.open(fileobj=raw, mode="r:", encoding="utf-8") as tar:
+                    while (m := tar.next()) and (end is None or m.offset < end):
+                        tar.members.clear()
                         if not m.isfile():
                             continue
                         h = hashlib.sha256()
@@ -304,19 +405,21 @@ def _tar_member_reader(batches):
                             n += len(chunk)
                             h.update(chunk)
                         rows.append((ap, m.name, n, h.hexdigest()))
-            if rows:
-                cols = list(zip(*rows))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(cols[0], pa.string()), pa.array(cols[1], pa.string()),
-                     pa.array(cols[2], pa.int64()), pa.array(cols[3], pa.string())],
-                    names=["archive_path", "member", "length", "sha256"])
+                        if len(rows) == READ_ROWS:
+                            yield batch_of(rows)
+                            rows = []
+        yield batch_of(rows)
 
 
 def read_archive_members(archives: DataFrame) -> DataFrame:
     """Members of each archive read back from the tar files: name, stored size, SHA-256."""
     from lake_export.session import spread
-    paths = archives.where(F.col("ok")).select("archive_path").distinct()
-    return spread(paths).mapInArrow(_tar_member_reader, MEMBER_SCHEMA)
+    starts = F.col("starts") if "starts" in archives.columns else F.lit(None)
+    starts = F.coalesce(starts.cast("array<long>"), F.array(F.lit(0).cast("long"))).alias("start")
+    found = archives.where(F.col("ok")).select("archive_path", starts).dropDuplicates(["archive_path"])
+    ends = F.slice("start", F.lit(2), F.size("start")).alias("end")
+    parts = found.select("archive_path", ends, "start").select("archive_path", F.inline(F.arrays_zip("start", "end")))
+    return spread(parts).mapInArrow(_tar_member_reader, MEMBER_SCHEMA)
 
 
 def _unpack(root: str):

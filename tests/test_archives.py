@@ -128,6 +128,31 @@ def test_rows_are_read_from_archives_piece_by_piece(tmp_path, monkeypatch):
     assert sizes and max(sizes) <= 2 * A.COPY_CHUNK < table.nbytes and max(len(r) for r in rows) <= 10_000
 
 
+def test_archive_with_many_members_is_packed_and_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    from lake_export.operators import archive as A
+    root = f"file:{tmp_path}/out"
+    names = [f"{'long/' * 30 if i % 7 == 0 else ''}é{i:03d}" for i in range(200)]
+    parts = spark.createDataFrame([(root, "p=1"), (root, "p=2"), (root, "p=3")], "root string, partition string")
+    members = spark.createDataFrame([(root, "p=1", n, n) for n in names + names[:9]] + [(root, "p=2", "x", names[0])]
+                                    + [(root, "p=3", n, n if n != names[50] else "gone") for n in names],
+                                    "root string, partition string, member string, path string")
+    content = spark.createDataFrame([(n, n.encode() * i) for i, n in enumerate(names)], "path string, content binary")
+
+    def write(label):
+        targets = A.archive_targets(parts, "20260101000000", base=f"{tmp_path}/{label}")
+        done = A.write_archives(spark, targets, members, "20260101000000", f"{tmp_path}/{label}-results", content).orderBy("partition")
+        same = done.select("partition", "n_members", "payload_bytes", "archive_bytes", "sha256", "ok", "error", "error_path").collect()
+        stored = A.read_archive_members(done).select("member", "length", "sha256")
+        return done.collect(), same, sorted(stored.collect()), [f for _, _, files in os.walk(tmp_path / label) for f in files]
+
+    whole = write("whole")
+    monkeypatch.setattr(A, "ALONE", 20)
+    pieces = write("pieces")
+    assert whole[1:] == pieces[1:] and len(whole[2]) == len(names) + 1
+    assert len(pieces[0][0]["starts"]) > 1 and pieces[0][1]["starts"] is None and pieces[0][2]["error_path"] == "gone"
+    assert not [f for f in os.listdir(tmp_path / "pieces-results_pieces" / "files") if f.endswith(".tar")]
+
+
 def test_unwritable_rows_are_kept_in_the_quarantine(spark, tmp_path):
     from lake_export.operators.pipeline import stage_and_archive
     rows = spark.createDataFrame([(1, "a"), (2, "é" * 200)], "id long, name string")
