@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from folder_store import STORE, FolderStore
 from pyspark.sql import functions as F
@@ -120,6 +122,44 @@ def test_stored_objects_are_compared(spark, tmp_path):
     assert {r["object_key"]: r["state"] for r in found.collect()} == {"good": "match", "changed": "mismatch", "gone": "missing", "refused": "error"}
 
 
+def test_bytes_that_agree_are_hashed_once(tmp_path, monkeypatch):
+    hashed = []
+
+    class Digest:
+        def __init__(self, inner=None):
+            self.inner = inner or sha256()
+
+        def update(self, piece):
+            hashed.append(len(piece))
+            self.inner.update(piece)
+
+        def copy(self):
+            return Digest(self.inner.copy())
+
+        def hexdigest(self):
+            return self.inner.hexdigest()
+
+    sha256 = hashlib.sha256
+    monkeypatch.setattr(hashlib, "sha256", Digest)
+    store = FolderStore(f"{tmp_path}/store")
+    compare = delivery._compare_rows(store, lambda bucket, key: f"http://x/{bucket}/{key}")
+    # Made-up archives and what the store holds for each.
+    pairs = {"same": (b"abc" * 99, b"abc" * 99), "longer": (b"abcdef", b"abc"), "shorter": (b"abc", b"abcdef"), "other": (b"abcdef", b"abcxyz"),
+             "empty": (b"", b""), "lost": (None, b"abc"), "absent": (b"abc", None)}
+    for name, (sent, kept) in pairs.items():
+        if sent is not None:
+            (tmp_path / name).write_bytes(sent)
+        if kept is not None:
+            store.request("PUT", f"http://x/b/{name}", kept)
+    columns = [[str(tmp_path / n) for n in pairs], ["b"] * len(pairs), list(pairs), [str(tmp_path / n) for n in pairs]]
+    (found,) = compare([pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["archive_path", "bucket", "object_key", "source"])])
+    known = lambda body: (None, None) if body is None else (len(body), sha256(body).hexdigest())
+    rows = {r["object_key"]: r for r in found.to_pylist()}
+    assert {n: ((r["local_bytes"], r["local_sha256"]), (r["bytes"], r["sha256"])) for n, r in rows.items()} == {
+        n: (known(sent), known(kept)) for n, (sent, kept) in pairs.items()}
+    assert rows["absent"]["http_status"] == 404 and hashed.count(297) == 1
+
+
 def test_the_newest_intact_object_stays(spark, tmp_path):
     log = [(i, "file:///d/", "k=1", DAY[i]) for i in range(1, 5)] + [(9, "file:/d", "k=2", DAY[1])]
     attempts = [(i, i, "b", f"o{i}", 200, 10, DAY[i]) for i in range(1, 5)] + [(9, 9, "b", "o9", 200, 10, DAY[1])]
